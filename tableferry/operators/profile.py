@@ -141,11 +141,23 @@ def keyable_columns(df: DataFrame) -> list[tuple[int, str]]:
     return [(i + 1, f.name) for i, f in enumerate(df.schema.fields) if not isinstance(f.dataType, _NESTED)]
 
 
-def profile_distinct_estimate(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++), exact rows and NULL counts.
-
-    ``is_candidate`` marks columns with no NULL whose estimate reaches 95% of
-    the rows: a shortlist for an exact key check.
+def _sketchable(c: Column, dt: T.DataType) -> Column:
+    """HLL sketches take integers, strings and bytes; other types are counted by their text."""
+    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(dt, (T.ByteType, T.ShortType)):
+        return c.cast("int")
+    return c.cast("string")
+
+
+def profile_distinct_estimate(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column, exact rows and NULL counts.
+
+    Each column gets a DataSketches HLL sketch (``2**lg_k`` buckets, about
+    0.8% relative error at 14) merged across tasks, so one pass over the
+    table estimates every column.  ``is_candidate`` marks columns with no
+    NULL whose estimate reaches 95% of the rows: a shortlist for an exact
+    key check.
     """
     frames = []
     for name, df in tables.items():
@@ -154,8 +166,9 @@ def profile_distinct_estimate(tables: dict[str, DataFrame], rsd: float = 0.01) -
         items = []
         for i, (ordinal, col) in enumerate(cols):
             c = F.col(f"`{col}`")
-            aggs += [F.approx_count_distinct(c, rsd).alias(f"d{i}"), F.count_if(c.isNull()).alias(f"n{i}")]
-            est = F.least(F.col(f"d{i}"), F.col("_rows"))
+            sk = _sketchable(c, df.schema[col].dataType)
+            aggs += [F.hll_sketch_agg(sk, lg_k).alias(f"d{i}"), F.count_if(c.isNull()).alias(f"n{i}")]
+            est = F.least(F.hll_sketch_estimate(F.col(f"d{i}")), F.col("_rows"))
             cand = (est >= F.col("_rows") * F.lit(0.95)) & (F.col(f"n{i}") == 0)
             items.append((col, ordinal, [F.col("_rows"), est, F.col(f"n{i}"), cand]))
         wide = df.agg(*aggs)
@@ -164,19 +177,13 @@ def profile_distinct_estimate(tables: dict[str, DataFrame], rsd: float = 0.01) -
     return _union(frames)
 
 
-def _has_duplicate(df: DataFrame, col: str) -> DataFrame:
-    """One row (the column name) when some value occurs twice; map-side combined."""
-    c = F.col(f"`{col}`")
-    dup = df.groupBy(c.alias("_v")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).limit(1)
-    return dup.select(F.lit(col).alias("column_name"))
-
-
-def infer_primary_keys(tables: dict[str, DataFrame], shortlist_ratio: float = 0.5) -> DataFrame:
+def infer_primary_keys(tables: dict[str, DataFrame], shortlist_ratio: float = 0.9) -> DataFrame:
     """Columns that are non-NULL and unique over all rows, with the preferred key per table.
 
-    One HyperLogLog pass discards columns that are clearly not unique (fewer
-    than ``shortlist_ratio`` of the rows distinct, far beyond the estimator's
-    error); each remaining column gets an exact duplicate check.  The
+    One sketch pass discards columns that are clearly not unique: a unique
+    column's estimate lies within a few percent of the row count, far above
+    ``shortlist_ratio``.  The shortlisted columns of a table are then checked
+    exactly in one aggregation (distinct count equal to the row count).  The
     preferred key is the first qualifying column whose name ends in 'id' or
     'code', else the first qualifying column.
     """
@@ -190,10 +197,12 @@ def infer_primary_keys(tables: dict[str, DataFrame], shortlist_ratio: float = 0.
     for name, cols in shortlist.items():
         df = tables[name]
         order = {c: i + 1 for i, c in enumerate(df.columns)}
-        dups = _union([_has_duplicate(df, c) for c in cols])
-        cand = df.sparkSession.createDataFrame([(name, c, order[c]) for c in cols],
-                                               "table_name string, column_name string, ordinal int")
-        frames.append(cand.join(dups, "column_name", "left_anti"))
+        exact = df.agg(F.count(F.lit(1)).alias("_rows"),
+                       *[F.count_distinct(F.col(f"`{c}`")).alias(f"u{i}") for i, c in enumerate(cols)])
+        items = [F.struct(F.lit(c).alias("column_name"), F.lit(order[c]).alias("ordinal"),
+                          (F.col(f"u{i}") == F.col("_rows")).alias("unique")) for i, c in enumerate(cols)]
+        frames.append(exact.select(F.lit(name).alias("table_name"), F.inline(F.array(*items)))
+                      .where("unique").drop("unique"))
     if not frames:
         spark = next(iter(tables.values())).sparkSession
         return spark.createDataFrame([], "table_name string, column_name string, preferred int")

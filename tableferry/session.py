@@ -32,6 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM is the only executor: give it the memory.
+        conf["spark.driver.memory"] = "8g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -53,7 +56,8 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value and required:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # Managed tables live in the warehouse folder, which every executor must reach as well.
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tableferry_shared"
     return value
 
 

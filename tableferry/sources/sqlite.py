@@ -11,7 +11,9 @@ Options: ``path`` (the database file), ``table``, ``numPartitions``.
 from __future__ import annotations
 
 import sqlite3
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,6 +116,8 @@ class SqliteDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source; its code travels with the plan, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SqliteDataSource)
 
 

@@ -18,6 +18,17 @@ from pyspark.sql import functions as F
 from tableferry.sources import target as tgt
 
 
+def stream_source(path: str) -> tuple[str, str]:
+    """(folder, file-name pattern) to stream: a folder streams all its Parquet files, a file itself."""
+    import os
+
+    local = path.removeprefix("file:")
+    if "://" not in path and os.path.isfile(local):
+        folder, name = os.path.split(local.rstrip("/"))
+        return folder, name
+    return path, "*.parquet"
+
+
 def batch_load_id(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
@@ -30,9 +41,10 @@ def stream_copy(spark: SparkSession, source_dir: str, target_dir: str, table: st
     ``transform`` runs on each batch (e.g. conforming); ``on_batch`` is called
     after a batch is written, before it is committed.
     """
-    schema = spark.read.parquet(source_dir).schema
+    folder, pattern = stream_source(source_dir)
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch))
-              .parquet(source_dir))
+              .option("pathGlobFilter", pattern).parquet(folder))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch

@@ -21,7 +21,7 @@ from tableferry.functions.values import drop_timezone
 from tableferry.operators.checks import refusal_reasons, split_refused
 from tableferry.plans.catalog import Catalog
 from tableferry.sources import target as tgt
-from tableferry.streaming.copy import batch_load_id
+from tableferry.streaming.copy import batch_load_id, stream_source
 
 ACCEPTED_COLUMNS = ["inspection_id", "cds_code", "received_at", "inspected_local"]
 
@@ -52,9 +52,10 @@ def stream_load_inspections(spark: SparkSession, source_dir: str, schools: DataF
                             files_per_batch: int = 1,
                             on_batch: Callable[[int], None] | None = None) -> None:
     """Run the load to the end of the available input (restartable from ``checkpoint``)."""
-    schema = spark.read.parquet(source_dir).schema
+    folder, pattern = stream_source(source_dir)
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch))
-              .parquet(source_dir))
+              .option("pathGlobFilter", pattern).parquet(folder))
     parents = {"schools": schools}
 
     def write(batch: DataFrame, batch_id: int) -> None:
