@@ -39,9 +39,9 @@ def _text(c: Column, dt: T.DataType) -> Column:
     return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
 
 
-def _number(c: Column, dt: T.DataType) -> Column:
+def _number(c: Column, dt: T.DataType, booleans: bool) -> Column:
     if isinstance(dt, T.BooleanType):
-        return c.cast("double")
+        return c.cast("double") if booleans else F.lit(None).cast("double")
     if isinstance(dt, T.NumericType):
         return c.cast("double")
     if isinstance(dt, T.StringType):
@@ -62,7 +62,9 @@ def values_equal(a: Column, b: Column, profile: str,
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; choose one of {PROFILES}")
     ta, tb = _text(a, a_type), _text(b, b_type)
-    na, nb = _number(a, a_type), _number(b, b_type)
+    # Only abs6 converts booleans to numbers; the other profiles compare their text.
+    booleans = profile == "abs6"
+    na, nb = _number(a, a_type, booleans), _number(b, b_type, booleans)
     both_num = na.isNotNull() & nb.isNotNull()
     if profile in ("abs9", "abs9_bool"):
         eq = (ta == tb) | (both_num & _close(na, nb, 1e-9)) | (~both_num & (F.lower(ta) == F.lower(tb)))
