@@ -86,6 +86,12 @@ def values_equal(a: Column, b: Column, profile: str,
             eq = _close(a.cast("double"), b.cast("double"), 1e-6)
         else:
             eq = ta == tb
-    return F.when(a.isNull() & b.isNull(), F.lit(True)) \
+    same = F.lit(False)
+    if a_type == b_type and not isinstance(a_type, (T.MapType,)):
+        # Identical values are equal under every profile; most cells of a good copy take this branch
+        # and skip the trimming and number parsing below.
+        same = a.eqNullSafe(b)
+    return F.when(same, F.lit(True)) \
+        .when(a.isNull() & b.isNull(), F.lit(True)) \
         .when(a.isNull() | b.isNull(), F.lit(False)) \
         .otherwise(F.coalesce(eq, F.lit(False)))
