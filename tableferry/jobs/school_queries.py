@@ -35,7 +35,7 @@ def filter_predicates(spark: SparkSession, source_dir: str) -> DataFrame:
     f = table(spark, source_dir, "frpm")
     cond = ((F.col("academic_year") == YEAR) & F.col("enrollment_k12").between(100, 500)
             & ((F.col("charter_school") == 1) | F.col("free_meal_count_k12").isNotNull()))
-    return f.where(F.coalesce(cond, F.lit(False))).select(
+    return f.where(cond).select(
         "CDSCode", F.col("enrollment_k12").alias("enrollment"), F.col("free_meal_count_k12").alias("free_meals"))
 
 

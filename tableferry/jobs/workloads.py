@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.jobs.common import table
-from tableferry.operators.verdicts import run_query, verify_workload as verify
+from tableferry.operators.verdicts import run_queries, verify_workload as verify
 from tableferry.session import work_dir
 from tableferry.sources import workload as wl
 
@@ -50,10 +50,10 @@ def register_views(spark: SparkSession, source_dir: str, names=SCHOOL_TABLES) ->
 def scan_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every workload query against the school tables; a failure is an error value with zero rows."""
     register_views(spark, source_dir)
-    rows = []
-    for r in wl.keep_runnable(table(spark, source_dir, "workload")).collect():  # query texts only
-        fp, err = run_query(spark, r["source_query"])
-        rows.append((r["question_id"], err is None, err, fp.columns if fp else None, fp.rows if fp else 0))
+    texts = [(r["question_id"], r["source_query"])  # query texts only
+             for r in wl.keep_runnable(table(spark, source_dir, "workload")).collect()]
+    rows = [(qid, err is None, err, fp.columns if fp else None, fp.rows if fp else 0)
+            for qid, fp, err in run_queries(spark, texts)]
     return spark.createDataFrame(rows, "question_id string, ok boolean, error string, columns int, row_count bigint")
 
 

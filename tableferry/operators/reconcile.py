@@ -1,8 +1,8 @@
 """Reconciling a source with its target: counts, shape, cells and multisets.
 
-Only one-row summaries leave the executors.  Multiset comparison groups
-identical rows with a map-side combined aggregation, so a row repeated a
-billion times is one row per task before the shuffle.
+Only one-row summaries leave the executors.  Multiset comparison counts
+row fingerprints with a map-side combined aggregation, so a row repeated a
+billion times is one small row per task before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.equality import values_equal
+from tableferry.operators.keys import row_fingerprint
 from tableferry.operators.ordering import stored_positions
 
 
@@ -88,18 +89,28 @@ def diff_unordered(source: DataFrame, target: DataFrame) -> DataFrame:
 
     ``side`` is 'source_only' with ``copies`` = s - t when the source holds
     more copies, else 'target_only' with t - s.  NULL equals NULL and NaN
-    equals NaN, as in Spark grouping.
+    equals NaN.
+
+    Only a SHA-256 fingerprint of each row (its JSON, NULL fields kept) is
+    shuffled: copies are counted per fingerprint on each side with map-side
+    combining, the two count tables (one row per distinct row) are joined,
+    and row contents are fetched only for the fingerprints that differ.
     """
     cols = [F.col(f"`{c}`") for c in source.columns]
-    tagged = (source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_t"))
-              .unionByName(target.select(*[F.col(f"`{c}`") for c in source.columns],
-                                         F.lit(0).alias("_s"), F.lit(1).alias("_t"))))
-    counted = tagged.groupBy(*cols).agg(F.sum("_s").alias("_sc"), F.sum("_t").alias("_tc"))
-    diff = counted.where(F.col("_sc") != F.col("_tc"))
-    return diff.select(
+    s = source.select(*cols).withColumn("_fp", row_fingerprint(source.select(*cols)))
+    t = target.select(*cols).withColumn("_fp", row_fingerprint(target.select(*cols)))
+    sc = s.groupBy("_fp").agg(F.count(F.lit(1)).alias("_sc"))
+    tc = t.groupBy("_fp").agg(F.count(F.lit(1)).alias("_tc"))
+    counts = sc.join(tc, "_fp", "full_outer").select(
+        "_fp", F.coalesce("_sc", F.lit(0)).alias("_sc"), F.coalesce("_tc", F.lit(0)).alias("_tc"))
+    diff = counts.where(F.col("_sc") != F.col("_tc"))
+    rows = (s.unionByName(t).join(diff.select("_fp"), "_fp", "left_semi")
+            .groupBy("_fp").agg(F.any_value(F.struct(*[F.col(f"`{c}`") for c in source.columns])).alias("_row")))
+    joined = diff.join(rows, "_fp")
+    return joined.select(
         F.when(F.col("_sc") > F.col("_tc"), F.lit("source_only")).otherwise(F.lit("target_only")).alias("side"),
         F.abs(F.col("_sc") - F.col("_tc")).cast("long").alias("copies"),
-        *[F.col(f"`{c}`") for c in source.columns])
+        *[F.col("_row")[c].alias(c) for c in source.columns])
 
 
 def reconcile_load(source: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
