@@ -192,7 +192,7 @@ def apply_transforms(tables: dict[str, DataFrame],
 
 def custom_transform(spark: SparkSession, source_dir: str,
                      transforms: dict | Callable[[DataFrame], DataFrame] = default_cleaning) -> DataFrame:
-    """Apply user code to every exported table and report rows and columns in and out, and changed cells."""
+    """Apply user code to every exported table, keeping its name; report columns in and out and rows out."""
     tables = sources(spark, source_dir)
     converted = apply_transforms(tables, transforms)
     frames = []

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.jobs.common import catalog, sources, table
 from tableferry.operators import checks, profile
+from tableferry.plans.catalog import Catalog
 from tableferry.plans.sizing import size_string_columns as size_columns
+from tableferry.session import work_dir
+from tableferry.sources import target as tgt
 
 
 def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,16 +78,12 @@ def migration_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.migration_readiness(sources(spark, source_dir), catalog(spark, source_dir))
 
 
-def quarantine_split(spark: SparkSession, inspections: DataFrame, schools: DataFrame, cat,
+def quarantine_split(spark: SparkSession, inspections: DataFrame, schools: DataFrame, cat: Catalog,
                      target_dir: str) -> DataFrame:
     """Write accepted inspections to the target and refused ones whole with reasons to the quarantine.
 
     Returns the counts written: one row with accepted and refused.
     """
-    from pyspark import StorageLevel
-
-    from tableferry.sources import target as tgt
-
     staged = checks.refusal_reasons(inspections, "inspections", cat, {"schools": schools})
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -105,9 +105,6 @@ def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     quarantine table in a fresh folder below the shared folder; the refused
     rows are read back from there.
     """
-    from tableferry.session import work_dir
-    from tableferry.sources import target as tgt
-
     out = work_dir(spark, "quarantine_rows")
     quarantine_split(spark, table(spark, source_dir, "inspections"), table(spark, source_dir, "schools"),
                      catalog(spark, source_dir), out).collect()

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.jobs.common import sources, table
+from tableferry.functions.equality import PROFILES, values_equal as equal_cells
 from tableferry.operators import reconcile
+from tableferry.operators.ordering import stored_positions
+from tableferry.plans.conform import conform_to_target
+from tableferry.session import work_dir
+from tableferry.sources import target as tgt
 from tableferry.sources.tables import read_optional
 
 KEY = ["CDSCode", "academic_year"]
@@ -74,3 +80,53 @@ RESUME_ROWS_SQL = """
 SELECT f.* FROM frpm f
 WHERE NOT EXISTS (SELECT 1 FROM frpm_loaded l WHERE l.CDSCode = f.CDSCode AND l.academic_year = f.academic_year)
 """
+
+
+STAR_TABLES = ("customer", "orders", "lineitem")
+
+
+def reconcile_star_copy(spark: SparkSession, source_dir: str, target: str = "mysql") -> DataFrame:
+    """Copy the order tables to ``target`` types, read the copies back and reconcile each as a multiset.
+
+    One verdict row per table: rows on both sides, rows missing and extra,
+    and 'match' when the copy holds exactly the source's rows.  Conforming to
+    MySQL keeps these tables' values (no booleans, decimals or nested types),
+    so any difference is a loss in the copy.
+    """
+    out = work_dir(spark, "reconcile_star_copy")
+    frames = []
+    for name in STAR_TABLES:
+        src = table(spark, source_dir, name)
+        tgt.write_table(conform_to_target(src, target), out, name, mode="overwrite")
+        copy = tgt.read_table(spark, out, name)
+        verdict = reconcile.reconcile_load(src, copy, [src.columns[0]])
+        frames.append(verdict.select(F.lit(name).alias("table_name"), "source_rows", "target_rows",
+                                     "missing_rows", "extra_rows", "verdict"))
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
+
+
+def values_equal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unequal cells of frpm against its loaded copy, per column, under each equality profile.
+
+    Rows are paired by stored position (rows held by one side only are not
+    compared); one aggregation counts every column under all five profiles,
+    showing how tolerant each route's comparison is of the copy's drift.
+    """
+    s = stored_positions(table(spark, source_dir, "frpm"))
+    t = stored_positions(table(spark, source_dir, "frpm_loaded"))
+    cols = [c for c in s.columns if c != "position"]
+    paired = s.select("position", *[F.col(f"`{c}`").alias(f"s{i}") for i, c in enumerate(cols)]).join(
+        t.select("position", *[F.col(f"`{c}`").alias(f"t{i}") for i, c in enumerate(cols)]), "position")
+    aggs, items = [], []
+    for i, c in enumerate(cols):
+        for p in PROFILES:
+            eq = equal_cells(F.col(f"s{i}"), F.col(f"t{i}"), p, s.schema[c].dataType, t.schema[c].dataType)
+            aggs.append(F.count_if(~eq).alias(f"n{i}_{p}"))
+            items.append(F.struct(F.lit(i + 1).alias("ordinal"), F.lit(c).alias("column_name"),
+                                  F.lit(p).alias("profile"), F.col(f"n{i}_{p}").cast("long").alias("unequal_cells")))
+    return paired.agg(F.count(F.lit(1)).alias("paired_rows"), *aggs).select(
+        "paired_rows", F.inline(F.array(*items))).select("ordinal", "column_name", "profile", "unequal_cells",
+                                                          "paired_rows")

@@ -272,3 +272,19 @@ def test_sqlite_source(spark, scratch, odd):
     assert {r.table_name: r.row_count for r in counts.collect()} == {"people": 1000}
     df = tables["people"]
     assert df.where(F.col("name").isNull()).count() == 200 and df.select("id").distinct().count() == 1000
+
+
+def test_star_copy_reconciles(spark, odd):
+    rows = reconciling.reconcile_star_copy(spark, odd).collect()
+    assert {r.table_name for r in rows} == {"customer", "orders", "lineitem"}
+    assert all(r.verdict == "match" and r.source_rows == r.target_rows for r in rows)
+
+
+def test_values_equal_counts_match_diff(spark, odd):
+    counts = {(r.column_name, r.profile): r.unequal_cells for r in reconciling.values_equal(spark, odd).collect()}
+    cells = Counter(r.column_name for r in reconciling.diff_ordered(spark, odd).collect())
+    for (col, profile), n in counts.items():
+        if profile == "abs6":
+            assert n == cells.get(col, 0)
+    # The relative profile tolerates the copy's 32-bit float drift, which the absolute one may not.
+    assert counts[("enrollment_k12", "rel4")] <= counts[("enrollment_k12", "abs6")]
