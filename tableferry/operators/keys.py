@@ -4,12 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _hashable(c, dt: T.DataType):
+    """Values as hashed: -0.0 and NaN normalised, nested values as JSON (NULL elements kept)."""
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        return F.when(F.isnan(c), F.lit(float("nan")).cast(dt)).when(c == 0, F.lit(0.0).cast(dt)).otherwise(c)
+    if isinstance(dt, (T.ArrayType, T.StructType, T.MapType)):
+        return F.to_json(c, {"ignoreNullFields": "false"})
+    return c
 
 
 def row_fingerprint(df: DataFrame):
-    """SHA-256 of the row's JSON (NULL fields kept, so NULLs in different places differ)."""
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)
+    """128-bit hex fingerprint of a row's content: equal rows share it, different rows almost never do.
+
+    Two differently seeded 64-bit xxHash chains over the column values and a
+    mask of which columns are NULL (the hash alone skips NULLs, so the mask
+    tells ('a', NULL) from (NULL, 'a')).  Collisions are negligible at any
+    table size this library handles (about 10^-14 for 10^12 distinct rows).
+    """
+    vals = [_hashable(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
+    mask = F.concat_ws("", *[F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in df.columns])
+    first = F.xxhash64(mask, *vals)
+    second = F.xxhash64(F.lit("second chain"), *reversed(vals), mask)
+    return F.concat(F.lpad(F.hex(first), 16, "0"), F.lpad(F.hex(second), 16, "0"))
 
 
 def add_surrogate_key(df: DataFrame, name: str = "row_key", salt_buckets: int = 64) -> DataFrame:

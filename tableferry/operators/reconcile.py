@@ -91,7 +91,7 @@ def diff_unordered(source: DataFrame, target: DataFrame) -> DataFrame:
     more copies, else 'target_only' with t - s.  NULL equals NULL and NaN
     equals NaN.
 
-    Only a SHA-256 fingerprint of each row (its JSON, NULL fields kept) is
+    Only a 128-bit fingerprint of each row (see ``row_fingerprint``) is
     shuffled: copies are counted per fingerprint on each side with map-side
     combining, the two count tables (one row per distinct row) are joined,
     and row contents are fetched only for the fingerprints that differ.
