@@ -1,0 +1 @@
+"""Column functions: value rules, other dialects' semantics, tolerant equality and safe names."""

@@ -126,3 +126,55 @@ def ordered_text_join(values: Column, separator: str = ", ") -> Column:
     """
     joined = F.array_join(F.array_sort(F.collect_set(values)), separator)
     return F.when(F.count(values) > 0, joined).otherwise(F.lit(None).cast("string"))
+
+
+DIALECTS = ("sqlite", "mysql", "postgresql", "spanner", "bigquery")
+
+
+def divide(a: Column, b: Column, dialect: str, integral: bool = False) -> Column:
+    """``a / b`` as ``dialect`` computes it, with NULL for a zero divisor instead of an error.
+
+    SQLite and PostgreSQL truncate when both operands are integers
+    (``integral=True``); MySQL, Spanner and BigQuery always divide as reals.
+    """
+    _check(dialect)
+    if integral and dialect in ("sqlite", "postgresql"):
+        return sqlite_int_divide(a, b)
+    return real_divide(a, b)
+
+
+def cast_integer(c: Column, dialect: str) -> Column:
+    """CAST(text AS INTEGER): SQLite reads a numeric prefix (else 0); the others need the whole value."""
+    _check(dialect)
+    return sqlite_cast_integer(c) if dialect == "sqlite" else strict_cast_integer(c)
+
+
+def like_contains(c: Column, fragment: str, dialect: str) -> Column:
+    """LIKE '%fragment%': SQLite ignores ASCII case, MySQL's default collation ignores case, the rest do not."""
+    _check(dialect)
+    if dialect == "sqlite":
+        return sqlite_like_contains(c, fragment)
+    if dialect == "mysql":
+        return ilike_contains(c, fragment)
+    return postgres_like_contains(c, fragment)
+
+
+def substr(c: Column, start: int, length: int, dialect: str) -> Column:
+    """SUBSTR(x, start, length): SQLite and PostgreSQL count positions before 1; MySQL gives '' from 0."""
+    _check(dialect)
+    if start >= 1:
+        return F.substring(c, start, length)
+    if dialect in ("sqlite", "postgresql"):
+        return sqlite_substr(c, start, length) if start == 0 else F.substring(c, 1, max(length + start - 1, 0))
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.lit(""))
+
+
+def text_equals_number(c: Column, number: int, dialect: str) -> Column:
+    """A text column compared with a number: SQLite compares text, the others compare numbers."""
+    _check(dialect)
+    return sqlite_text_equals_number(c, number) if dialect == "sqlite" else numeric_text_equals(c, number)
+
+
+def _check(dialect: str) -> None:
+    if dialect not in DIALECTS:
+        raise ValueError(f"unknown dialect {dialect!r}; choose one of {DIALECTS}")

@@ -1,0 +1 @@
+"""DataFrame operators: profiling, checks, reconciliation, keys, ordering, loads and verdicts."""

@@ -1,0 +1 @@
+"""Migration plans: the source catalog, target types, conforming, load order and string sizing."""

@@ -196,3 +196,20 @@ def test_substr_like_and_null_order_match_sqlite(spark, sqlite):
     want = [r[0] for r in sqlite.execute("SELECT v FROM t ORDER BY v")]
     nums = spark.createDataFrame([(3,), (None,), (1,)], "v int")
     assert [r[0] for r in nums.orderBy(D.sort_key(F.col("v"), "sqlite")).collect()] == want
+
+
+def test_dialect_dispatch(spark, sqlite):
+    df = spark.createDataFrame([(7, 2, "00", "Academy"), (7, 0, "52", None)], "a int, b int, t string, s string")
+    rows = df.select(
+        D.divide(F.col("a"), F.col("b"), "sqlite", integral=True).alias("sq"),
+        D.divide(F.col("a"), F.col("b"), "mysql").alias("my"),
+        D.text_equals_number(F.col("t"), 0, "sqlite").alias("sq_eq"),
+        D.text_equals_number(F.col("t"), 0, "mysql").alias("my_eq"),
+        D.substr(F.col("s"), 0, 4, "postgresql").alias("pg_sub"),
+        D.substr(F.col("s"), 0, 4, "mysql").alias("my_sub"),
+        D.like_contains(F.col("s"), "academy", "postgresql").alias("pg_like"),
+        D.like_contains(F.col("s"), "academy", "mysql").alias("my_like")).collect()
+    assert tuple(rows[0]) == (3, 3.5, False, True, "Aca", "", False, True)
+    assert tuple(rows[1]) == (None, None, False, False, None, None, None, None)
+    with pytest.raises(ValueError):
+        D.divide(F.col("a"), F.col("b"), "oracle")
