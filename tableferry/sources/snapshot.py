@@ -1,8 +1,8 @@
 """Table snapshots: headed CSV or Parquet folders with their saved schema.
 
 CSV holds only text, so values without a text form are encoded: binary as
-hex, lists, structs and maps as JSON.  The schema saved beside the data
-turns them back.  CSV merges NULL with the empty string; Parquet snapshots
+'\\x' followed by hex digits, lists, structs and maps as JSON.  The schema
+saved beside the data turns them back.  CSV merges NULL with the empty string; Parquet snapshots
 keep every value.  Each task writes its own file, so a snapshot of any size
 is written and read in parallel, even with ``multiLine`` records.
 """
@@ -31,6 +31,7 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 SCHEMA_FILE = "_schema.json"
+BYTES_PREFIX = "\\x"
 
 
 def _encoded(dt: T.DataType) -> bool:
@@ -38,12 +39,13 @@ def _encoded(dt: T.DataType) -> bool:
 
 
 def encode_for_text(df: DataFrame) -> DataFrame:
-    """Binary as hex and nested values as JSON text; everything else as is."""
+    """Binary as '\\x' and hex digits, nested values as JSON text; everything else as is."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.BinaryType):
-            c = F.hex(c)
+            # Hex with a '\\x' prefix, as PostgreSQL prints bytea: empty bytes stay distinct from NULL.
+            c = F.concat(F.lit(BYTES_PREFIX), F.hex(c))
         elif _encoded(f.dataType):
             c = F.to_json(c, {"ignoreNullFields": "false"})
         cols.append(c.alias(f.name))
@@ -61,7 +63,7 @@ def decode_from_text(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.BinaryType):
-            c = F.unhex(c)
+            c = F.unhex(F.substring(c, len(BYTES_PREFIX) + 1, 1 << 30))
         elif _encoded(f.dataType):
             c = F.from_json(c, f.dataType)
         cols.append(c.alias(f.name))

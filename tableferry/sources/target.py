@@ -19,6 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.sources.snapshot import load_schema, save_schema
+
 LOAD_ID = "load_id"
 
 
@@ -42,17 +44,24 @@ def write_table(df: DataFrame, target_dir: str, table: str, mode: str = "overwri
         return load_id
     out = df.withColumn(LOAD_ID, F.lit(load_id))
     writer = out.write.partitionBy(LOAD_ID).option("maxRecordsPerFile", str(batch_rows))
-    if mode == "overwrite":
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table_dir(target_dir, table))
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table_dir(target_dir, table))
+    overwrite = "static" if mode == "overwrite" else "dynamic"
+    path = table_dir(target_dir, table)
+    writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
+    # The schema beside the data keeps an empty table readable (it has no data files to infer from).
+    save_schema(df.sparkSession, out.schema, path)
     return load_id
 
 
 def read_table(spark: SparkSession, target_dir: str, table: str, with_load_id: bool = False) -> DataFrame | None:
     """The target table, or None when it is missing or unreadable."""
+    path = table_dir(target_dir, table)
+    try:
+        schema = load_schema(spark, path)
+    except AnalysisException:
+        schema = None
     try:
-        df = spark.read.option("basePath", table_dir(target_dir, table)).parquet(table_dir(target_dir, table))
+        reader = spark.read.option("basePath", path)
+        df = (reader.schema(schema) if schema is not None else reader).parquet(path)
         _ = df.schema
     except AnalysisException:
         return None
