@@ -55,16 +55,17 @@ def write_table(df: DataFrame, target_dir: str, table: str, mode: str = "overwri
 def read_table(spark: SparkSession, target_dir: str, table: str, with_load_id: bool = False) -> DataFrame | None:
     """The target table, or None when it is missing or unreadable."""
     path = table_dir(target_dir, table)
+    reader = spark.read.option("basePath", path)
     try:
-        schema = load_schema(spark, path)
-    except AnalysisException:
-        schema = None
-    try:
-        reader = spark.read.option("basePath", path)
-        df = (reader.schema(schema) if schema is not None else reader).parquet(path)
+        df = reader.parquet(path)
         _ = df.schema
     except AnalysisException:
-        return None
+        # No data files (an empty load): fall back to the schema saved beside the data.
+        try:
+            df = reader.schema(load_schema(spark, path)).parquet(path)
+            _ = df.schema
+        except AnalysisException:
+            return None
     return df if with_load_id or LOAD_ID not in df.columns else df.drop(LOAD_ID)
 
 
