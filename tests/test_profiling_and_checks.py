@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
+from datetime import date
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -206,3 +208,75 @@ def test_size_string_columns(spark, folder):
     note = rows[("inspections", "note", "sqlite")]
     longest = frame(folder, "inspections").note.dropna().map(lambda v: len(v.encode("utf-8"))).max()
     assert note[1] == ("LONGTEXT" if longest > 65535 else "TEXT")
+
+
+def python_type(values):
+    vals = [v.strip() for v in values if v is not None and v.strip() != ""]
+    if not vals:
+        return "text"
+    if all(v in ("0", "1") for v in vals):
+        return "boolean"
+    ints = [v for v in vals if re.fullmatch(r"-?(0|[1-9]\d*)", v)]
+    if len(ints) == len(vals):
+        return "int" if all(-2**31 <= int(v) < 2**31 for v in ints) else "bigint"
+
+    def is_date(v):
+        try:
+            return bool(re.fullmatch(r"\d{4}-\d{2}-\d{2}", v)) and date.fromisoformat(v) is not None
+        except ValueError:
+            return False
+    return "date" if all(is_date(v) for v in vals) else "text"
+
+
+def test_infer_column_types_brute_force(spark, folder):
+    got = {(r.table_name, r.column_name): r.inferred_type for r in profiling.infer_column_types(spark, folder).collect()}
+    want = {}
+    for t in ("schools", "frpm", "satscores"):
+        df = pq.read_table(os.path.join(folder, f"{t}.parquet"))
+        for field in df.schema:
+            if str(field.type) in ("string", "large_string"):
+                want[(t, field.name)] = python_type(df.column(field.name).to_pylist())
+    assert got == want
+
+
+def sized(m, b, route, is_key):
+    if route == "sqlite":
+        kind = ("VARCHAR(255)" if m == 0 else f"VARCHAR({max(50, 2 * m)})" if m < 100
+                else f"VARCHAR({math.ceil(1.5 * m)})" if m < 255 else "TEXT")
+    else:
+        kind = f"VARCHAR({m + 50})" if 0 < m < 100 else "TEXT"
+    if kind == "TEXT" and b > 65535:
+        kind = "LONGTEXT"
+    if is_key and kind in ("TEXT", "LONGTEXT"):
+        kind = f"VARCHAR({m})"
+    return kind
+
+
+def test_size_string_columns_brute_force(spark, folder):
+    got = {(r.table_name, r.column_name, r.route): (r.max_length, r.target_type)
+           for r in profiling.size_string_columns(spark, folder).collect()}
+    cat = catalog(folder)
+    lengths = {}
+    for t in SOURCES:
+        df = pq.read_table(os.path.join(folder, f"{t}.parquet"))
+        for field in df.schema:
+            if str(field.type) in ("string", "large_string"):
+                vals = [v for v in df.column(field.name).to_pylist() if v is not None]
+                lengths[(t, field.name)] = (max((len(v) for v in vals), default=0),
+                                            max((len(v.encode("utf-8")) for v in vals), default=0))
+    links = [((r.table_name, r.column_name), (r.fk_table, r.fk_column)) for r in cat[cat.fk_table.notna()].itertuples()]
+    group = {}
+    for a, b in links:
+        ga, gb = group.get(a, {a}), group.get(b, {b})
+        merged = ga | gb
+        for x in merged:
+            group[x] = merged
+    keys = {(r.table_name, r.column_name) for r in cat[cat.pk_position.notna()].itertuples()} | set(group)
+    want = {}
+    for col, (m, b) in lengths.items():
+        members = [x for x in group.get(col, {col}) if x in lengths]
+        gm = max(lengths[x][0] for x in members) if members else m
+        gb = max(lengths[x][1] for x in members) if members else b
+        for route in ("sqlite", "postgresql"):
+            want[(col[0], col[1], route)] = (gm, sized(gm, gb, route, col in keys))
+    assert got == want
