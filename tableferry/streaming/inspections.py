@@ -4,17 +4,20 @@ Each micro-batch is checked like a batch load (unknown school, unreadable
 time, invalid JSON, repeated id) and split: accepted rows go to the target
 table under the batch's id, refused rows whole with their reasons to the
 quarantine.  An id already loaded by an earlier batch is refused as
-``duplicate_key``; the earlier batches are read from the target itself
-(distinct ids of committed batch partitions only), so a batch replayed
-after a restart does not see its own first attempt.  Late rows (arriving
-long after the inspection) are loaded like any other.
+``duplicate_key``.  Loaded ids are kept in an index beside the target,
+partitioned by id block and batch: a batch reads only the index partitions
+of the blocks its ids fall in, so a lookup costs what the batch touches, not
+the whole table.  Entries of the batch itself are excluded, so a batch
+replayed after a restart does not see its own first attempt.  Late rows
+(arriving long after the inspection) are loaded like any other.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.values import drop_timezone
@@ -26,30 +29,57 @@ from tableferry.streaming.copy import batch_load_id, stream_source
 ACCEPTED_COLUMNS = ["inspection_id", "cds_code", "received_at", "inspected_local"]
 
 
-def _loaded_before(spark: SparkSession, target_dir: str, table: str, key: str, load_id: str) -> DataFrame | None:
-    loaded = tgt.read_table(spark, target_dir, table, with_load_id=True)
-    if loaded is None:
+ID_BLOCK = "id_block"
+
+
+def id_block(key: str, block_size: int) -> Column:
+    """Block of ids a key falls in; the id index is partitioned by it."""
+    return F.floor(F.col(key) / F.lit(block_size)).cast("long")
+
+
+def _index_dir(target_dir: str, table: str) -> str:
+    return f"{target_dir.rstrip('/')}/_loaded_ids/{table}"
+
+
+def _loaded_before(spark: SparkSession, target_dir: str, table: str, key: str, load_id: str,
+                   blocks: list[int] | None = None) -> DataFrame | None:
+    """Ids loaded by earlier batches, read only from the index partitions of ``blocks``."""
+    try:
+        index = spark.read.parquet(_index_dir(target_dir, table))
+        _ = index.schema
+    except AnalysisException:
         return None
-    return loaded.where(F.col(tgt.LOAD_ID) < load_id).select(key).distinct()
+    index = index.where(F.col(tgt.LOAD_ID) < load_id)
+    if blocks is not None:
+        index = index.where(F.col(ID_BLOCK).isin(blocks))
+    return index.select(key, ID_BLOCK)
+
+
+def _record_loaded(accepted: DataFrame, target_dir: str, table: str, key: str, load_id: str) -> None:
+    """Add a batch's accepted ids to the index; rewriting the same batch replaces its own entries."""
+    (accepted.select(key, ID_BLOCK).withColumn(tgt.LOAD_ID, F.lit(load_id))
+     .write.partitionBy(ID_BLOCK, tgt.LOAD_ID).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(_index_dir(target_dir, table)))
 
 
 def check_batch(batch: DataFrame, table: str, catalog: Catalog, parents: dict[str, DataFrame],
-                earlier_ids: DataFrame | None, key: str) -> DataFrame:
+                earlier_ids: DataFrame | None, key: str, block_size: int = 1_000_000) -> DataFrame:
     """Rows of one batch with ``_reasons``, ids loaded by earlier batches refused as duplicates."""
-    staged = refusal_reasons(batch, table, catalog, parents)
+    staged = refusal_reasons(batch, table, catalog, parents).withColumn(ID_BLOCK, id_block(key, block_size))
     if earlier_ids is None:
         return staged
-    seen = earlier_ids.select(F.col(key).alias("_seen"), F.lit(True).alias("_was_loaded"))
-    marked = staged.join(seen, staged[key] == F.col("_seen"), "left")
+    seen = earlier_ids.select(F.col(key).alias("_seen"), F.col(ID_BLOCK).alias("_seen_block"),
+                              F.lit(True).alias("_was_loaded"))
+    marked = staged.join(seen, (staged[ID_BLOCK] == F.col("_seen_block")) & (staged[key] == F.col("_seen")), "left")
     again = F.coalesce(F.col("_was_loaded"), F.lit(False))
     reasons = F.when(again & ~F.array_contains("_reasons", "duplicate_key"),
                      F.array_append("_reasons", F.lit("duplicate_key"))).otherwise(F.col("_reasons"))
-    return marked.withColumn("_reasons", reasons).drop("_seen", "_was_loaded")
+    return marked.withColumn("_reasons", reasons).drop("_seen", "_seen_block", "_was_loaded")
 
 
 def stream_load_inspections(spark: SparkSession, source_dir: str, schools: DataFrame, catalog: Catalog,
                             target_dir: str, checkpoint: str, table: str = "inspections",
-                            files_per_batch: int = 1,
+                            files_per_batch: int = 1, block_size: int = 1_000_000,
                             on_batch: Callable[[int], None] | None = None) -> None:
     """Run the load to the end of the available input (restartable from ``checkpoint``)."""
     folder, pattern = stream_source(source_dir)
@@ -60,14 +90,18 @@ def stream_load_inspections(spark: SparkSession, source_dir: str, schools: DataF
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load_id = batch_load_id(batch_id)
-        earlier = _loaded_before(spark, target_dir, table, "inspection_id", load_id)
-        staged = check_batch(batch, table, catalog, parents, earlier, "inspection_id")
+        # The batch's id blocks: a short list (id range over block size), read to prune the index.
+        blocks = [r[0] for r in batch.select(id_block("inspection_id", block_size)).distinct().collect()]
+        earlier = _loaded_before(spark, target_dir, table, "inspection_id", load_id, blocks)
+        staged = check_batch(batch, table, catalog, parents, earlier, "inspection_id", block_size)
         staged = staged.withColumn("inspected_local", drop_timezone(F.col("inspected_at"), schema["inspected_at"].dataType))
         staged = staged.persist()
         try:
             accepted, refused = split_refused(staged)
             tgt.write_table(accepted.select(*ACCEPTED_COLUMNS), target_dir, table, mode="append", load_id=load_id)
-            tgt.write_table(refused, f"{target_dir.rstrip('/')}/_quarantine", table, mode="append", load_id=load_id)
+            tgt.write_table(refused.drop(ID_BLOCK, "inspected_local"), f"{target_dir.rstrip('/')}/_quarantine", table, mode="append",
+                            load_id=load_id)
+            _record_loaded(accepted, target_dir, table, "inspection_id", load_id)
         finally:
             staged.unpersist()
         if on_batch:
