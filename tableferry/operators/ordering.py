@@ -24,6 +24,18 @@ def _partition_offsets(counted: DataFrame, part: str, weight: str) -> DataFrame:
     return counted.withColumn("_offset", F.coalesce(F.sum(weight).over(w), F.lit(0)).cast("long"))
 
 
+def range_partitions(df: DataFrame, partitions: int | None = None) -> int:
+    """Range partitions for ``df``: the session's shuffle width, but never more than its input splits.
+
+    Input splits follow the data size, so a small table is not spread over
+    hundreds of near-empty partitions while a large one still uses the full width.
+    """
+    if partitions:
+        return partitions
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(width, df.rdd.getNumPartitions()))
+
+
 def global_positions(df: DataFrame, order: list[Column], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -33,8 +45,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     shared folder so that range boundaries and row numbers cannot change if a
     task is recomputed after an executor is lost.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = range_partitions(df, partitions)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = checkpointed(ranged)
@@ -72,11 +83,11 @@ def global_ranks(df: DataFrame, value: str, descending: bool = True,
     one plus the rows of all values before it.  NULL values get no rank and are
     dropped.
     """
+    n = range_partitions(df)  # an aggregate always reports the full shuffle width, so size from the input
     vals = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
     key = F.col(value).desc() if descending else F.col(value).asc()
-    pos = global_positions(vals, [key], name="_dense")
+    pos = global_positions(vals, [key], name="_dense", partitions=n)
     # Rows before a value = running total of counts; per-partition totals come from the positioned table.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = checkpointed(pos.repartitionByRange(n, "_dense").sortWithinPartitions("_dense")
                           .withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
