@@ -2,7 +2,7 @@
 
 Each job answers one question the way the named dialects do, using the
 ``Column`` functions of ``tableferry.functions.dialect``.  The SQL beside a
-job states the expected answer in standard SQL for reference.
+job states the expected answer in standard SQL.
 """
 
 from __future__ import annotations

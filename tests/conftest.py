@@ -71,8 +71,8 @@ def rows_equal(spark_rows, duck_rows) -> tuple[bool, str]:
     a = sorted((tuple(_norm(x) for x in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=_key)
     if len(a) != len(b):
-        return False, f"row counts differ: spark {len(a)} vs reference {len(b)}"
+        return False, f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for x, y in zip(a, b):
         if x != y:
-            return False, f"first difference: spark {x} vs reference {y}"
+            return False, f"first difference: spark {x} vs expected {y}"
     return True, ""

@@ -1,4 +1,4 @@
-"""Workload query shapes agree with their reference SQL on the standard and the odd tables."""
+"""Workload query shapes agree with their expected SQL on the standard and the odd tables."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_expected_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     got = [tuple(r) for r in job(spark, path).collect()]
     ok, why = rows_equal(got, duck(path, sql))
