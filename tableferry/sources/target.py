@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.sources.snapshot import load_schema, save_schema
@@ -43,12 +43,15 @@ def write_table(df: DataFrame, target_dir: str, table: str, mode: str = "overwri
         writer.mode(mode).save()
         return load_id
     out = df.withColumn(LOAD_ID, F.lit(load_id))
-    writer = out.write.partitionBy(LOAD_ID).option("maxRecordsPerFile", str(batch_rows))
+    written = Observation(f"load_{load_id}")
+    writer = (out.observe(written, F.count(F.lit(1)).alias("rows")).write.partitionBy(LOAD_ID)
+              .option("maxRecordsPerFile", str(batch_rows)))
     overwrite = "static" if mode == "overwrite" else "dynamic"
     path = table_dir(target_dir, table)
     writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
-    # The schema beside the data keeps an empty table readable (it has no data files to infer from).
-    save_schema(df.sparkSession, out.schema, path)
+    if written.get["rows"] == 0:
+        # An empty load leaves no data file to read the schema from: keep it beside the table.
+        save_schema(df.sparkSession, out.schema, path)
     return load_id
 
 
