@@ -119,3 +119,18 @@ def test_nested_to_json(spark, folder):
         assert (None if got.tags_json is None else json.loads(got.tags_json)) == r["tags"]
         assert (None if got.contact_json is None else json.loads(got.contact_json)) == r["contact"]
         assert got.tags_json is None or "\\u" not in got.tags_json
+
+
+def test_conform_to_target_report(spark, folder):
+    report = {(r.table_name, r.column_name): r for r in conforming.conform_to_target(spark, folder).collect()}
+    insp = rows(folder, "inspections")
+    non_finite = sum(1 for r in insp if r["rating"] is not None and (math.isnan(r["rating"]) or math.isinf(r["rating"])))
+    assert report[("inspections", "rating")].rule == "null_non_finite"
+    assert report[("inspections", "rating")].nulled_values == non_finite
+    unreadable = sum(1 for r in insp if r["inspected_at"] is not None and parse(r["inspected_at"])[0] is None)
+    assert report[("inspections", "inspected_at")].rule == "drop_timezone"
+    assert report[("inspections", "inspected_at")].nulled_values == unreadable
+    assert report[("inspections", "tags")].target_type == "LONGTEXT"
+    assert report[("inspections", "amount")].rule == "exact_text"
+    assert report[("inspections", "amount")].nulled_values == 0
+    assert report[("schools", "CDSCode")].nulled_values == 0
