@@ -41,7 +41,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not shared_dir(spark, required=False):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        # spark.checkpoint.dir is a core setting that cannot change at run time; the context's
+        # checkpoint folder is what shared_dir falls back to.
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
