@@ -122,7 +122,7 @@ def personal_data_report(docs: DataFrame, contexts: int = CONTEXTS, bits: float
     order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))
     spans = (find_personal_data(docs, contexts, bits).groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         order.alias("order"), "start", "end", "kind", "action"))).alias("all")))
-    joined = docs.withColumn("_key", row_key("doc_id", "text")).join(spans, F.col("_key") == F.col("row"), "left")
+    joined = docs.select("doc_id", "text", row_key("doc_id", "text").alias("_key")).join(spans, F.col("_key") == F.col("row"), "left")
     found = F.coalesce("all", F.expr("array()").cast(spans.schema["all"].dataType))
     listed = lambda part: F.array_join(F.transform(part, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     out = joined.select("doc_id", *[(F.size(found) - F.size(F.array_remove(found["kind"], k))).cast("long").alias(f"n_{k}") for k in kinds],

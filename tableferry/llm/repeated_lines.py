@@ -56,10 +56,12 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW, least_words: int = LEAS
     # Within a text a line is matched with its previous place, so that a line repeated all over has one
     # shift; only its first place is matched with other texts.
     within = marks.where("before is not null").select("row", F.col("row").alias("source"), (F.col("place") - F.col("before")).alias("shift"))
-    leading = marks.where("before is null").select("hash", F.struct("doc_id", "row", "place").alias("at"))
-    first = leading.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("final")).where("first != final").drop("final")
-    across = (leading.join(first, "hash").where("at.row != first.row")
-              .select(F.col("at.row").alias("row"), F.col("first.row").alias("source"), (F.col("at.place") - F.col("first.place")).alias("shift")))
+    leading = marks.where("before is null").select("hash", "row", "doc_id", "place")
+    first = leading.groupBy("hash").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("final")).where("original != final").drop("final")
+    shared = stored(leading.join(first, "hash"), "shared-lines")
+    source = (shared.where("doc_id = original").groupBy("hash").agg(F.min(F.struct("row", "place")).alias("first")))
+    across = (shared.where("not (doc_id <=> original)").join(source, "hash")
+              .select("row", F.col("first.row").alias("source"), (F.col("place") - F.col("first.place")).alias("shift")))
     matches = within.unionByName(across).distinct()
     here = lined.select("row", "hashes", "words").dropDuplicates(["row"])
     there = here.select(F.col("row").alias("source"), F.col("hashes").alias("originals"))
@@ -82,16 +84,18 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, least_words: int
     A run is removed if it has at least ``window`` lines and ``least_words`` words and equals one of a
     smaller doc_id, or an earlier one of the same text; the first copy stays.  No row is dropped: a
     text that repeats others altogether becomes empty.  Null and empty texts stay as they are.
-    Repeated rows (same doc_id and text) are cut alike and do not count as copies of each other.
+    Rows that share a doc_id do not count as copies of each other; repeated rows are cut alike.
     With ``report``, the columns n_lines and n_removed follow.
     """
     runs = (repeated_runs(docs, window, least_words).groupBy(F.col("row").alias("_row"))
             .agg(F.collect_set(F.struct("first", "last")).alias("_runs")))
-    cut = docs.withColumn("_key", row_key("doc_id", "text")).join(runs, F.col("_key") == F.col("_row"), "left")
-    keep = F.filter(lines(F.col("text")), lambda line, k: ~F.exists("_runs", lambda r: k.between(r["first"], r["last"])))
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(keep, ""))
-    out = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), row_key("doc_id", "text").alias("_key"))
+    cut = whole.join(runs, F.col("_key") == F.col("_row"), "left")
+    text = F.col("_doc.text")
+    keep = F.filter(lines(text), lambda line, k: ~F.exists("_runs", lambda r: k.between(r["first"], r["last"])))
+    out = [F.when(F.col("_runs").isNull(), text).otherwise(F.array_join(keep, "")).alias("text") if c == "text"
+           else F.col("_doc")[c].alias(c) for c in docs.columns]
     if report:
-        out += [F.when(F.length("text") > 0, F.size(lines(F.col("text")))).otherwise(0).alias("n_lines"),
-                F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines(F.col("text"))) - F.size(keep)).alias("n_removed")]
+        out += [F.when(F.length(text) > 0, F.size(lines(text))).otherwise(0).alias("n_lines"),
+                F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines(text)) - F.size(keep)).alias("n_removed")]
     return cut.select(*out)
