@@ -77,8 +77,8 @@ def mysql_clean_text(c: Column) -> Column:
 
 
 _ABSENT = ("", "NULL")
-_DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
-_INTEGER_TEXT = r"^[+-]?\d+$"
+_DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+_INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 def _absent(c: Column) -> Column:
@@ -91,7 +91,7 @@ def lenient_double(c: Column) -> Column:
     low = F.lower(t)
     return (F.when(_absent(c), F.lit(None).cast("double"))
             .when(low == "nan", F.lit(float("nan")))
-            .when(low.isin("infinity", "+infinity"), F.lit(float("inf")))
+            .when(low == "infinity", F.lit(float("inf")))
             .when(low == "-infinity", F.lit(float("-inf")))
             .when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
             .otherwise(F.lit(None).cast("double")))
@@ -111,7 +111,7 @@ def reject_of(raw: Column, converted: Column) -> Column:
 
 
 # Accepted inspection-time forms: date, optional time with ' ' or 'T', optional 'Z' or +-HH:MM.
-_TEMPORAL = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}:\d{2})?)?$"
+_TEMPORAL = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d)(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def parse_wall_clock(c: Column) -> Column:
@@ -167,7 +167,7 @@ def drop_timezone(c: Column, data_type: T.DataType) -> Column:
     return c
 
 
-_PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+_PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 
 
 def decimal_digits(c: Column) -> Column:
@@ -187,7 +187,7 @@ def to_json_text(c: Column) -> Column:
 
 _WRAP = T.StructType([T.StructField("v", T.StringType()), T.StructField("_malformed", T.StringType())])
 _STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed",
-                "allowNumericLeadingZeros": "false", "allowNonNumericNumbers": "false"}
+                "allowNumericLeadingZeros": "false", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def _parses_wrapped(c: Column, left: str, right: str) -> Column:
@@ -208,5 +208,7 @@ def is_valid_json(c: Column) -> Column:
 
 def json_scalar(c: Column, path: str) -> Column:
     """Text of the value at ``path`` ('$.key', '$.key[0]'); NULL for invalid JSON, missing or null."""
-    value = F.try_variant_get(F.try_parse_json(c), path, "string")
+    parsed = F.try_parse_json(c)
+    # The variant parser refuses objects that repeat a key; the path reader takes the first one.
+    value = F.when(parsed.isNull(), F.get_json_object(c, path)).otherwise(F.try_variant_get(parsed, path, "string"))
     return F.when(is_valid_json(c), value).otherwise(F.lit(None).cast("string"))

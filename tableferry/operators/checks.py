@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.values import bad_temporal_text, is_valid_json
+from tableferry.operators.keys import row_fingerprint
 from tableferry.plans.catalog import Catalog
 
 
@@ -151,14 +152,18 @@ def refusal_reasons(df: DataFrame, table: str, catalog: Catalog,
     work = work.select(*[F.col(f"`{c}`") for c in df.columns], base.alias("_reasons"))
     if not pk:
         return work
-    # Copies of one key are identical rows: keep one, refuse the others as duplicates.
+    # One row per key is kept and the others are refused as duplicates, each with its own content.
     keyed_null = reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNull() for c in pk])
     unkeyed = work.where(keyed_null)
-    grouped = work.where(~keyed_null).groupBy(*[F.col(f"`{c}`") for c in pk]).agg(
+    keys = [F.col(f"`{c}`") for c in pk]
+    grouped = work.where(~keyed_null).withColumn("_print", row_fingerprint(df)).groupBy(*keys, "_print").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.any_value(F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in pk], F.col("_reasons"))).alias("_row"))
+    # Keys with several contents keep the one with the smallest fingerprint.
+    several = grouped.groupBy(*keys).agg(F.min("_print").alias("_kept"), F.count(F.lit(1)).alias("_contents")).where("_contents > 1")
+    grouped = grouped.join(several.drop("_contents"), pk, "left")
     copies = grouped.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    dup = F.when(F.col("_copy") > 1, F.array(F.lit("duplicate_key"))).otherwise(F.array().cast("array<string>"))
+    dup = F.when((F.col("_copy") > 1) | (F.col("_print") != F.coalesce("_kept", "_print")), F.array(F.lit("duplicate_key"))).otherwise(F.array().cast("array<string>"))
     keyed = copies.select(*[F.col(f"`{c}`") if c in pk else F.col("_row")[c].alias(c) for c in df.columns],
                           F.concat(F.col("_row._reasons"), dup).alias("_reasons"))
     return keyed.unionByName(unkeyed)

@@ -143,8 +143,10 @@ def keyable_columns(df: DataFrame) -> list[tuple[int, str]]:
 
 def _sketchable(c: Column, dt: T.DataType) -> Column:
     """HLL sketches take integers, strings and bytes; other types are counted by their text."""
-    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(dt, (T.IntegerType, T.LongType)):
         return c
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return F.concat(c.cast("string"), F.lit("."))  # a sketch skips empty values, which are values too
     if isinstance(dt, (T.ByteType, T.ShortType)):
         return c.cast("int")
     return c.cast("string")

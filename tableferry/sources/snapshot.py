@@ -27,11 +27,15 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 SCHEMA_FILE = "_schema.json"
 BYTES_PREFIX = "\\x"
+# A file with one column writes NULL as an empty line, which readers skip: a second column keeps the row.
+FILLER = "_row"
+_JSON_TIMES = {k: CSV_OPTIONS[k] for k in ("timestampFormat", "timestampNTZFormat")}
 
 
 def _encoded(dt: T.DataType) -> bool:
@@ -47,15 +51,19 @@ def encode_for_text(df: DataFrame) -> DataFrame:
             # Hex with a '\\x' prefix, as PostgreSQL prints bytea: empty bytes stay distinct from NULL.
             c = F.concat(F.lit(BYTES_PREFIX), F.hex(c))
         elif _encoded(f.dataType):
-            c = F.to_json(c, {"ignoreNullFields": "false"})
+            c = F.to_json(c, {"ignoreNullFields": "false", **_JSON_TIMES})
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *([F.lit(1).alias(FILLER)] if len(cols) == 1 else []))
 
 
 def text_schema(schema: T.StructType) -> T.StructType:
     """The schema the CSV file holds: encoded columns as string."""
-    return T.StructType([T.StructField(f.name, T.StringType() if _encoded(f.dataType) else f.dataType, True)
-                         for f in schema.fields])
+    return _filled([T.StructField(f.name, T.StringType() if _encoded(f.dataType) else f.dataType, True)
+                    for f in schema.fields])
+
+
+def _filled(fields: list[T.StructField]) -> T.StructType:
+    return T.StructType(fields + ([T.StructField(FILLER, T.IntegerType(), True)] if len(fields) == 1 else []))
 
 
 def decode_from_text(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -63,9 +71,9 @@ def decode_from_text(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.BinaryType):
-            c = F.unhex(F.substring(c, len(BYTES_PREFIX) + 1, 1 << 30))
+            c = F.unhex(F.substring(c, F.lit(len(BYTES_PREFIX) + 1), F.length(c)))
         elif _encoded(f.dataType):
-            c = F.from_json(c, f.dataType)
+            c = F.from_json(c, f.dataType, _JSON_TIMES)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -103,8 +111,8 @@ def read_csv_snapshot(spark: SparkSession, path: str, schema: T.StructType | Non
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Every column of a CSV snapshot as string, names from the saved schema."""
     schema = load_schema(spark, path)
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    return spark.read.schema(as_text).options(**CSV_READ_OPTIONS).csv(f"{path}/data")
+    as_text = _filled([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    return spark.read.schema(as_text).options(**CSV_READ_OPTIONS).csv(f"{path}/data").select(*[f"`{c}`" for c in schema.names])
 
 
 def write_parquet_snapshot(df: DataFrame, path: str) -> int:

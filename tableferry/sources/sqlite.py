@@ -89,15 +89,13 @@ def _coerce(v, dt):
     if isinstance(dt, T.StringType) and not isinstance(v, str):
         return v.decode("utf-8", "replace") if isinstance(v, bytes) else str(v)
     if isinstance(dt, T.LongType) and not isinstance(v, int):
-        try:
+        if isinstance(v, float) and v.is_integer():
             return int(v)
-        except (TypeError, ValueError):
-            return None
+        raise ValueError(f"a whole-number column holds {v!r}; read the column as string or double to keep it")
     if isinstance(dt, T.DoubleType) and not isinstance(v, float):
-        try:
+        if isinstance(v, int):
             return float(v)
-        except (TypeError, ValueError):
-            return None
+        raise ValueError(f"a number column holds {v!r}; read the column as string to keep it")
     if isinstance(dt, T.BinaryType) and isinstance(v, str):
         return v.encode("utf-8")
     return v

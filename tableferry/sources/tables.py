@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 # The four tables of the school-directory source database, in catalog order.
@@ -29,7 +30,7 @@ def read_optional(spark: SparkSession, base_dir: str, name: str) -> DataFrame |
         df = spark.read.parquet(path)
         _ = df.schema  # reading the footer now makes a broken file fail here
         return df
-    except AnalysisException:
+    except (PySparkException, Py4JJavaError):
         return None
 
 

@@ -1,6 +1,6 @@
 """Target tables: a folder per table, written in idempotent, committed loads.
 
-A target table is a folder of Parquet files partitioned by ``load_id``.
+A target table is a folder of Parquet files partitioned by ``tableferry_load_id``.
 Replacing the table overwrites the whole folder; appending writes one
 ``load_id`` partition with dynamic partition overwrite, so a retried append
 with the same id replaces its own earlier attempt instead of doubling rows.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tableferry.sources.snapshot import load_schema, save_schema
 
-LOAD_ID = "load_id"
+LOAD_ID = "tableferry_load_id"
 
 
 def table_dir(target_dir: str, table: str) -> str:
@@ -34,6 +34,8 @@ def write_table(df: DataFrame, target_dir: str, table: str, mode: str = "overwri
     """Load ``df`` into the target table; ``mode`` is 'overwrite' or 'append'. Returns the load id."""
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
+    if LOAD_ID in df.columns:
+        raise ValueError(f"the column name {LOAD_ID} is reserved")
     load_id = load_id or uuid.uuid4().hex
     if jdbc is not None:
         writer = df.write.format("jdbc").options(**jdbc).option("dbtable", table) \
