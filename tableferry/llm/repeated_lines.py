@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 from tableferry.llm.expressions import let, row_key
 from tableferry.llm.storage import stored
 
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+LINE_ENDS = ("\n", ". ", "! ", "? ")
+_CUT = "\uE000"
 WINDOW = 2
 LEAST_WORDS = 25
 
 
 def lines(text: Column) -> Column:
     """The lines of a text; joined without anything between them they are the text again."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_END)
+    text = F.coalesce(text, F.lit(""))
+    marked = text
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
+    # Cutting at a marked place is much faster than looking behind every place; a text that holds the mark needs that.
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(marked, _CUT))
 
 
 def _fingerprints(hashes: Column, window: int) -> Column:
@@ -62,10 +68,12 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW, least_words: int = LEAS
     source = (shared.where("doc_id = original").groupBy("hash").agg(F.min(F.struct("row", "place")).alias("first")))
     across = (shared.where("not (doc_id <=> original)").join(source, "hash")
               .select("row", F.col("first.row").alias("source"), (F.col("place") - F.col("first.place")).alias("shift")))
-    matches = within.unionByName(across).distinct()
+    # One row per pair of texts, so that their lines travel once however many shifts there are.
+    matches = within.unionByName(across).groupBy("row", "source").agg(F.collect_set("shift").alias("shifts"))
     here = lined.select("row", "hashes", "words").dropDuplicates(["row"])
     there = here.select(F.col("row").alias("source"), F.col("hashes").alias("originals"))
-    both = matches.join(here, "row").join(there, "source")
+    both = (matches.join(here, "row").join(there, "source")
+            .select("row", "source", "hashes", "words", "originals", F.explode("shifts").alias("shift")))
     low = F.greatest(F.lit(0), F.col("shift"))
     high = F.least(F.size("hashes"), F.size("originals") + F.col("shift")) - 1
     same = F.filter(F.sequence(low, high), lambda k: F.get("hashes", k) == F.get("originals", k - F.col("shift")))
