@@ -1,8 +1,9 @@
 """Removal of runs of lines that an earlier document, or the same one, already holds.
 
 Lines end at a line break or after a sentence, since web text often keeps a whole page on one line.
-Winnowing picks the smallest hash of every window of lines as fingerprint, so any run at least as
-long as a window shares one with its copies.  The first place of a fingerprint is the original.
+Pairs of neighbouring lines are hashed from their line hashes, and winnowing picks the smallest hash of
+every window of pairs as fingerprint, so any run one line longer than a window shares one with its
+copies.  The first place of a fingerprint is the original.
 From every other place the match is extended both ways, line by line, and the run is removed if it
 holds enough words.  Everything is expressed in DataFrame functions.
 """
@@ -31,6 +32,10 @@ def lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(_CUT)), F.split(text, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(marked, _CUT))
 
 
+def _pairs(hashes: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.size(hashes) - 2), lambda k: F.xxhash64(F.get(hashes, k), F.get(hashes, k + 1)))
+
+
 def _fingerprints(hashes: Column, window: int) -> Column:
     """Smallest (hash, place) of every window, once per place; a shorter text is one window.
 
@@ -57,7 +62,7 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW, least_words: int = LEAS
     lined = stored(described.where("size(lines) > 0").select(
         "row", "doc_id", F.transform("lines", lambda x: F.xxhash64(F.rtrim(x, F.lit("\r\n ")))).alias("hashes"),
         F.transform("lines", lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")), "lines")
-    marks = stored(lined.select("row", "doc_id", F.explode(_fingerprints(F.col("hashes"), window)).alias("mark"))
+    marks = stored(lined.where("size(hashes) > 1").select("row", "doc_id", F.explode(_fingerprints(_pairs(F.col("hashes")), window)).alias("mark"))
                    .select("row", "doc_id", "mark.*"), "marks")
     # Within a text a line is matched with its previous place, so that a line repeated all over has one
     # shift; only its first place is matched with other texts.
@@ -82,15 +87,16 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW, least_words: int = LEAS
     place = F.row_number().over(Window.partitionBy("row", "source", "shift").orderBy("line"))
     return (equal.withColumn("run", F.col("line") - place).groupBy("row", "source", "shift", "run")
             .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"))
-            .where((F.col("words") >= least_words) & (F.col("last") - F.col("first") + 1 >= window))
+            .where((F.col("words") >= least_words) & (F.col("last") > F.col("first")))
             .select("row", "first", "last", "words").distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, least_words: int = LEAST_WORDS, report: bool = False) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with later copies of repeated runs cut from ``text``.
 
-    A run is removed if it has at least ``window`` lines and ``least_words`` words and equals one of a
-    smaller doc_id, or an earlier one of the same text; the first copy stays.  No row is dropped: a
+    A run is removed if it has at least ``least_words`` words and equals one of a smaller doc_id, or an
+    earlier one of the same text; the first copy stays.  Runs of more than ``window`` lines are always found,
+    shorter ones of two lines or more in most cases, and single lines are left alone.  No row is dropped: a
     text that repeats others altogether becomes empty.  Null and empty texts stay as they are.
     Rows that share a doc_id do not count as copies of each other; repeated rows are cut alike.
     With ``report``, the columns n_lines and n_removed follow.
