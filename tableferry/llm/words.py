@@ -29,32 +29,30 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _VALUE[ord("A"):ord("Z") + 1] = _VALUE[ord("a"):ord("z") + 1]
-_powers = np.ones(64, np.uint64)
+_VALUE[_SPACE] = 0
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def _power(longest: int) -> np.ndarray:
-    global _powers
-    if longest > len(_powers):
-        _powers = np.full(2 * longest, _BASE, np.uint64)
-        _powers[0] = 1
-        _powers = np.multiply.accumulate(_powers)
-    return _powers
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
 
 
-_powers = _power(65)
+_UP, _DOWN = _powers(_BASE, BLOCK_BYTES), _powers(_INVERSE, BLOCK_BYTES)
 
 
 def _block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of every word of ``data``."""
-    inside = ~_SPACE[data]
-    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=np.int8(0), append=np.int8(0)))
+    edges = np.flatnonzero(np.diff(~_SPACE[data], prepend=False, append=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
         return np.empty(0, np.uint64), starts
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
-    terms = _VALUE[data[inside]] * _power(int(lengths.max()))[place]
-    return mix(np.add.reduceat(terms, first) + lengths.astype(np.uint64)), starts
+    n = len(data)
+    up, down = (_UP, _DOWN) if n <= BLOCK_BYTES else (_powers(_BASE, n), _powers(_INVERSE, n))
+    # Spaces count as zero, so a sum may run up to the next word; dividing by the power of the start makes places not matter.
+    sums = np.add.reduceat(_VALUE[data] * up[:n], starts) * down[starts]
+    return mix(sums + lengths.astype(np.uint64)), starts
 
 
 def hashed_words(texts: list[bytes | None]) -> Iterator[np.ndarray]:
