@@ -89,14 +89,17 @@ def diff_unordered(source: DataFrame, target: DataFrame) -> DataFrame:
 
     ``side`` is 'source_only' with ``copies`` = s - t when the source holds
     more copies, else 'target_only' with t - s.  NULL equals NULL and NaN
-    equals NaN.
+    equals NaN.  Columns whose types differ, such as int and bigint, are
+    compared in the wider type.
 
     Only a 128-bit fingerprint of each row (see ``row_fingerprint``) is
     shuffled: copies are counted per fingerprint on each side with map-side
     combining, the two count tables (one row per distinct row) are joined,
     and row contents are fetched only for the fingerprints that differ.
     """
-    cols = [F.col(f"`{c}`") for c in source.columns]
+    names = [F.col(f"`{c}`") for c in source.columns]
+    wider = source.select(*names).union(target.select(*names)).schema
+    cols = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in wider]
     s = source.select(*cols).withColumn("_fp", row_fingerprint(source.select(*cols)))
     t = target.select(*cols).withColumn("_fp", row_fingerprint(target.select(*cols)))
     sc = s.groupBy("_fp").agg(F.count(F.lit(1)).alias("_sc"))
