@@ -1,11 +1,10 @@
 """Removal of runs of lines that an earlier document, or the same one, already holds.
 
 Lines end at a line break or after a sentence, since web text often keeps a whole page on one line.
-Pairs of neighbouring lines are hashed from their line hashes, and winnowing picks the smallest hash of
-every window of pairs as fingerprint, so any run one line longer than a window shares one with its
-copies.  The first place of a fingerprint is the original.
-From every other place the match is extended both ways, line by line, and the run is removed if it
-holds enough words.  Everything is expressed in DataFrame functions.
+From every line the shortest run with enough words is hashed, and so is the shortest one up to it.  Any
+longer run that two places share is covered by such runs, and all of them are shared too; so a hash's first
+place is the original, and every other place of it is removed, whichever texts hold the rest.
+Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from tableferry.llm.storage import stored
 
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 _CUT = "\uE000"
-WINDOW = 2
 LEAST_WORDS = 25
 
 
@@ -32,76 +30,64 @@ def lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(_CUT)), F.split(text, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(marked, _CUT))
 
 
-def _pairs(hashes: Column) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.size(hashes) - 2), lambda k: F.xxhash64(F.get(hashes, k), F.get(hashes, k + 1)))
+def _least_runs(all_: Column, least_words: int) -> Column:
+    """Runs of ``all_`` (hash and words of every line) that fall short without their first or their last line.
 
-
-def _fingerprints(hashes: Column, window: int) -> Column:
-    """Smallest (hash, place) of every window, once per place; a shorter text is one window.
-
-    ``before`` is the line's previous place among the fingerprints of the same text, if any.
+    They are sorted by hash and place; ``again`` tells that an earlier run of the same text equals this one.
     """
-    def smallest(all_: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(all_) - window))
-        return F.transform(starts, lambda s: F.array_min(F.transform(
-            F.sequence(s, F.least(s + window, F.size(all_)) - 1), lambda k: F.struct(F.get(all_, k).alias("hash"), k.alias("place")))))
-
-    def once(minima: Column) -> Column:
-        return F.filter(minima, lambda m, i: (i == 0) | (m["place"] != F.get(minima, i - 1)["place"]))
-
-    def linked(marks: Column) -> Column:
-        return F.transform(marks, lambda m, i: F.struct(m["hash"].alias("hash"), m["place"].alias("place"), F.when(
-            (i > 0) & (F.get(marks, i - 1)["hash"] == m["hash"]), F.get(marks, i - 1)["place"]).alias("before")))
-
-    return let(F.array_sort(let(let(hashes, smallest), once)), linked)
-
-
-def repeated_runs(docs: DataFrame, window: int = WINDOW, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The runs to remove from ``docs`` (doc_id, text): row key, first and last line (from 0), words."""
-    described = docs.select(row_key("doc_id", "text").alias("row"), "doc_id", lines(F.col("text")).alias("lines"))
-    lined = stored(described.where("size(lines) > 0").select(
-        "row", "doc_id", F.transform("lines", lambda x: F.xxhash64(F.rtrim(x, F.lit("\r\n ")))).alias("hashes"),
-        F.transform("lines", lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1).alias("words")), "lines")
-    marks = stored(lined.where("size(hashes) > 1").select("row", "doc_id", F.explode(_fingerprints(_pairs(F.col("hashes")), window)).alias("mark"))
-                   .select("row", "doc_id", "mark.*"), "marks")
-    # Within a text a line is matched with its previous place, so that a line repeated all over has one
-    # shift; only its first place is matched with other texts.
-    within = marks.where("before is not null").select("row", F.col("row").alias("source"), (F.col("place") - F.col("before")).alias("shift"))
-    leading = marks.where("before is null").select("hash", "row", "doc_id", "place")
+    line = lambda k: F.get(all_, k)
+    # ``rest`` counts the words after the first line. Every line counts as a word at least, which limits the length.
+    single = F.transform(all_, lambda x, k: F.struct(
+        x["hash"].alias("hash"), k.alias("first"), k.alias("last"), x["words"].alias("words"), F.lit(0).alias("rest")))
+
+    def least(run: Column) -> Column:
+        return (run["words"] >= least_words) & ((run["rest"] < least_words) | (run["words"] - line(run["last"])["words"] < least_words))
+
+    def longer(run: Column) -> Column:
+        return let(line(run["last"] + 1), lambda x: F.struct(
+            F.xxhash64(run["hash"], x["hash"]).alias("hash"), run["first"].alias("first"), (run["last"] + 1).alias("last"),
+            (run["words"] + x["words"]).alias("words"), (run["rest"] + x["words"]).alias("rest")))
+
+    def step(state: Column, _: Column) -> Column:
+        growing = F.filter(state["growing"], lambda run: (run["rest"] < least_words) & (run["last"] + 1 < F.size(all_)))
+        return F.struct(F.transform(growing, longer).alias("growing"), F.concat(state["found"], F.filter(state["growing"], least)).alias("found"))
+
+    start = F.struct(single.alias("growing"), F.filter(single, lambda run: F.lit(False)).alias("found"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(least_words)), start, step, lambda state: F.array_sort(state["found"]))
+    return let(found, lambda runs: F.transform(runs, lambda run, k: F.struct(
+        run["hash"].alias("hash"), run["first"].alias("first"), run["last"].alias("last"),
+        ((k > 0) & (F.get(runs, k - 1)["hash"] == run["hash"])).alias("again"))))
+
+
+def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The runs to remove from ``docs`` (doc_id, text), apart from each other: row key, first and last line (from 0)."""
+    # Equal lines have equal counts, whatever white space ends them.
+    described = F.transform(lines(F.col("text")), lambda x: let(F.rtrim(x, F.lit("\r\n ")), lambda t: F.struct(
+        F.xxhash64(t).alias("hash"), (F.length(t) - F.length(F.replace(t, F.lit(" "), F.lit(""))) + 1).alias("words"))))
+    marks = stored(docs.select(row_key("doc_id", "text").alias("row"), "doc_id", F.explode(let(
+        described, lambda all_: _least_runs(all_, least_words))).alias("run")).select("row", "doc_id", "run.*"), "runs")
+    # Only a run's first place in a text is matched with other texts.
+    leading = marks.where("not again").drop("again")
     first = leading.groupBy("hash").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("final")).where("original != final").drop("final")
-    shared = stored(leading.join(first, "hash"), "shared-lines")
-    source = (shared.where("doc_id = original").groupBy("hash").agg(F.min(F.struct("row", "place")).alias("first")))
-    across = (shared.where("not (doc_id <=> original)").join(source, "hash")
-              .select("row", F.col("first.row").alias("source"), (F.col("place") - F.col("first.place")).alias("shift")))
-    # One row per pair of texts, so that their lines travel once however many shifts there are.
-    matches = within.unionByName(across).groupBy("row", "source").agg(F.collect_set("shift").alias("shifts"))
-    here = lined.select("row", "hashes", "words").dropDuplicates(["row"])
-    there = here.select(F.col("row").alias("source"), F.col("hashes").alias("originals"))
-    both = (matches.join(here, "row").join(there, "source")
-            .select("row", "source", "hashes", "words", "originals", F.explode("shifts").alias("shift")))
-    low = F.greatest(F.lit(0), F.col("shift"))
-    high = F.least(F.size("hashes"), F.size("originals") + F.col("shift")) - 1
-    same = F.filter(F.sequence(low, high), lambda k: F.get("hashes", k) == F.get("originals", k - F.col("shift")))
-    equal = both.select("row", "source", "shift", F.explode(F.transform(
-        same, lambda k: F.struct(k.alias("line"), F.get("words", k).alias("words")))).alias("l")).select("row", "source", "shift", "l.*")
-    place = F.row_number().over(Window.partitionBy("row", "source", "shift").orderBy("line"))
-    return (equal.withColumn("run", F.col("line") - place).groupBy("row", "source", "shift", "run")
-            .agg(F.min("line").alias("first"), F.max("line").alias("last"), F.sum("words").alias("words"))
-            .where((F.col("words") >= least_words) & (F.col("last") > F.col("first")))
-            .select("row", "first", "last", "words").distinct())
-
-
-def drop_repeated_lines(docs: DataFrame, window: int = WINDOW, least_words: int = LEAST_WORDS, report: bool = False) -> DataFrame:
+    across = leading.join(first, "hash").where("not (doc_id <=> original)")
+    found = marks.where("again").select("row", "first", "last").unionByName(across.select("row", "first", "last"))
+    ordered = Window.partitionBy("row").orderBy("first", "last")
+    reached = F.max("last").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("apart", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+            .withColumn("group", F.sum("apart").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("row", "group").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("group"))
+
+
+def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, report: bool = False) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with later copies of repeated runs cut from ``text``.
 
     A run is removed if it has at least ``least_words`` words and equals one of a smaller doc_id, or an
-    earlier one of the same text; the first copy stays.  Runs of more than ``window`` lines are always found,
-    shorter ones of two lines or more in most cases, and single lines are left alone.  No row is dropped: a
-    text that repeats others altogether becomes empty.  Null and empty texts stay as they are.
+    earlier one of the same text; the first copy stays.  All such runs are found, single lines included.
+    No row is dropped: a text that repeats others altogether becomes empty.  Null and empty texts stay as they are.
     Rows that share a doc_id do not count as copies of each other; repeated rows are cut alike.
     With ``report``, the columns n_lines and n_removed follow.
     """
-    runs = (repeated_runs(docs, window, least_words).groupBy(F.col("row").alias("_row"))
+    runs = (repeated_runs(docs, least_words).groupBy(F.col("row").alias("_row"))
             .agg(F.collect_set(F.struct("first", "last")).alias("_runs")))
     whole = docs.select(F.struct(*docs.columns).alias("_doc"), row_key("doc_id", "text").alias("_key"))
     cut = whole.join(runs, F.col("_key") == F.col("_row"), "left")
