@@ -3,8 +3,8 @@
 Texts are read as words in lower case.  Overlapping windows of a text and the templates are
 sketched with MinHash; a band holds one value, so a window that shares a share ``s`` of its shingles
 with a template meets it in at least one of ``BANDS`` bands with probability 1 - (1 - s) ** BANDS: 0.99 for
-a notice that fills an eighth of a window.  What is retrieved is then verified exactly: the window must contain the
-template's shingles.  Everything is expressed in DataFrame functions.
+a notice that fills an eighth of a window.  Long notices are retrieved by their parts.  Around each window retrieved,
+the text is then compared exactly with all whole notices, and of those that match the same words the fullest counts.  Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -48,12 +48,26 @@ def _bands(shingles: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, band))))
 
 
+def _fullest(around: Column, notices: Column, percent: int) -> Column:
+    """The notices that ``around`` holds, without those whose words another license's notice accounts for better."""
+    places = F.sequence(F.lit(0), F.size(around) - 1)
+    matches = F.filter(F.transform(notices, lambda n: F.struct(
+        n["license"].alias("license"), (F.size(F.array_intersect(around, n["template"])) / F.size(n["template"])).alias("containment"),
+        F.filter(places, lambda k: F.array_contains(n["template"], F.get(around, k))).alias("places"))), lambda m: m["containment"] * 100 >= percent)
+
+    def better(other: Column, m: Column) -> Column:
+        return ((other["license"] != m["license"]) & (F.size(F.array_except(m["places"], other["places"])) == 0)
+                & ((F.size(other["places"]) > F.size(m["places"])) | (other["containment"] > m["containment"])))
+
+    return let(matches, lambda all_: F.filter(all_, lambda m: ~F.exists(all_, lambda other: better(other, m))))
+
+
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, percent: int = PERCENT) -> DataFrame:
     """One row per document and license found: doc_id, license, containment, n_windows, first_word.
 
-    A license is found where a window of ``docs`` (doc_id, text) holds at least ``percent`` of the
-    shingles of one of its ``notices`` (each of ``SHINGLE`` words or more, and at most half a window is
-    looked for at once; longer ones are cut up).  ``containment`` is the largest share; ``first_word`` is where the first
+    A license is found where ``docs`` (doc_id, text) hold, in and around a window, at least ``percent`` of the
+    shingles of one of its whole ``notices`` (each of ``SHINGLE`` words or more), unless another license's
+    notice accounts for the same words and more.  ``containment`` is the largest share; ``first_word`` is where the first
     such window begins, in words from 0.  Whole texts are read.  Null and empty texts hold nothing;
     documents without a license have no row; rows with one doc_id are reported together.
     """
@@ -65,20 +79,27 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     # A few short rows per notice; their number depends on the notices alone.
     templates = stored(whole.select("license", "notice", F.posexplode(cut).alias("part", "w")).select(
         "license", "notice", "part", F.array_distinct(_shingles(F.col("w"))).alias("template")).where("size(template) > 0"), "notices")
+    full = whole.select("license", F.array_distinct(_shingles(F.col("w"))).alias("template")).where("size(template) > 0")
+    full = full.agg(F.collect_list(F.struct("license", "template")).alias("notices"), F.max(F.size("template")).alias("longest"))
     known = sorted({h for r in templates.select("template").collect() for h in r.template})
 
+    longest = full.first()["longest"]
+
     # Only a text that shares a shingle with a template can contain one.
     read = docs.select("doc_id", _shingles(_words(F.col("text"))).alias("shingles"))
     read = stored(read.where(F.exists("shingles", lambda x: x.isin(known))), "shingles")
     starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("shingles") - half), F.lit(half))
     windows = read.select("doc_id", F.explode(F.transform(starts, lambda k: F.struct(
-        k.alias("start"), F.slice("shingles", k + 1, WINDOW).alias("window")))).alias("w")).select("doc_id", "w.*")
+        k.alias("start"), F.slice("shingles", k + 1, WINDOW).alias("window"),
+        F.slice("shingles", F.greatest(F.lit(0), k - longest) + 1, WINDOW + 2 * longest).alias("around")))).alias("w")).select("doc_id", "w.*")
     windows = windows.where(F.exists("window", lambda x: x.isin(known)))
-    sketched = windows.select("doc_id", "start", "window", F.posexplode(_bands(F.col("window"))).alias("band", "value"))
+    sketched = windows.select("doc_id", "start", "window", "around", F.posexplode(_bands(F.col("window"))).alias("band", "value"))
     index = templates.select("license", "notice", "part", "template", F.posexplode(_bands(F.col("template"))).alias("band", "value"))
     shared = F.size(F.array_intersect("window", "template"))
-    retrieved = (sketched.join(F.broadcast(index), ["band", "value"])
-                 .groupBy("doc_id", "start", "license", "notice", "part").agg(F.max(shared / F.size("template")).alias("containment"))
-                 .where(F.col("containment") * 100 >= percent))
-    return (retrieved.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.countDistinct("start").alias("n_windows"),
-                                                       F.min("start").alias("first_word")))
+    retrieved = (sketched.join(F.broadcast(index), ["band", "value"]).where(100 * shared >= percent * F.size("template"))
+                 .select("doc_id", "start", "around").distinct())
+    found = (retrieved.crossJoin(F.broadcast(full.select("notices")))
+             .select("doc_id", "start", F.explode(_fullest(F.col("around"), F.col("notices"), percent)).alias("match"))
+             .select("doc_id", "start", "match.license", "match.containment"))
+    return (found.groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.countDistinct("start").alias("n_windows"),
+                                                   F.min("start").alias("first_word")))
