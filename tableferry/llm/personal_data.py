@@ -53,28 +53,30 @@ def _luhn(digit: Column, place: Column) -> Column:
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """Valid matches in ``docs`` (row, text): row, kind, start, end (code points, end exclusive), value, context."""
+    """Valid matches in ``docs`` (row, text): row, text_key, kind, start, end (code points, end exclusive), value, context."""
     cuts = [F.when(F.expr(HINTS[k]), F.struct(F.lit(k).alias("kind"), F.split("text", F.lit(p), -1).alias("gaps"),
                                               F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias("values"))) for k, p in PATTERNS.items()]
-    one = docs.select("row", F.explode(F.array(*cuts)).alias("cut")).where("size(cut.values) > 0")
-    found = (one.select("row", F.col("cut.kind").alias("kind"), F.col("cut.gaps").alias("gaps"), F.posexplode("cut.values").alias("n", "value"))
-             .select("row", "kind", "n", F.length(F.get("gaps", F.col("n"))).alias("gap"), "value", F.concat_ws(
+    one = docs.select("row", F.xxhash64("text").alias("text_key"), F.explode(F.array(*cuts)).alias("cut")).where("size(cut.values) > 0")
+    found = (one.select("row", "text_key", F.col("cut.kind").alias("kind"), F.col("cut.gaps").alias("gaps"), F.posexplode("cut.values").alias("n", "value"))
+             .select("row", "text_key", "kind", "n", F.length(F.get("gaps", F.col("n"))).alias("gap"), "value", F.concat_ws(
                  " ", F.right(F.get("gaps", F.col("n")), F.lit(NEAR)), F.left(F.get("gaps", F.col("n") + 1), F.lit(NEAR))).alias("context")))
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("n"))
     placed = found.dropDuplicates(["row", "kind", "n"]).withColumn("end", end.cast("long"))
     return (placed.withColumn("start", F.col("end") - F.length("value")).where(_valid())
-            .select("row", "kind", "start", "end", "value", "context"))
+            .select("row", "text_key", "kind", "start", "end", "value", "context"))
 
 
 def revealing_terms(docs: DataFrame, spans: DataFrame, contexts: int = CONTEXTS, bits: float = BITS) -> DataFrame:
     """Words of ``docs`` that give a protected entity away: term, entity, chance, information, action.
 
     ``chance`` is the share of the word's texts that hold the entity next to it; ``information`` is the
-    logarithm (base 2) of its ratio to the entity's share of all texts.  Only words seen in at least
-    ``contexts`` different surroundings of the entity are judged; copies of a text count once.
+    logarithm (base 2) of its ratio to the entity's share of all texts.  Only words seen next to the entity
+    in at least ``contexts`` different texts are judged; copies of a text count once.
     """
-    near = (spans.select(F.concat_ws(":", "kind", F.lower("value")).alias("entity"), "context")
-            .distinct().withColumn("term", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(TERM), F.lit(0))))))
+    # Surroundings are gathered per text first, so that a word counts once for each text.
+    near = (spans.groupBy("text_key", F.concat_ws(":", "kind", F.lower("value")).alias("entity")).agg(F.collect_set("context").alias("around"))
+            .select("entity", F.explode(F.array_distinct(F.flatten(F.transform(
+                "around", lambda x: F.regexp_extract_all(F.lower(x), F.lit(TERM), F.lit(0)))))).alias("term")))
     pairs = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= contexts)
     pairs = stored(pairs, "near-terms")
     words = docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
