@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.llm.licenses import find_licenses
 from tableferry.llm.mixing import mixture
@@ -13,6 +14,7 @@ from tableferry.llm.personal_data import personal_data_report
 from tableferry.llm.pieces import encode_documents, read_vocabulary
 from tableferry.llm.quality import quality_verdicts
 from tableferry.llm.repeated_lines import drop_repeated_lines
+from tableferry.llm.repeated_passages import without_repeated_passages
 from tableferry.llm.toxicity import score_toxicity, train
 from tableferry.llm.vectors import near_duplicate_vectors
 from tableferry.llm.warc import archive_round_trip
@@ -76,3 +78,9 @@ def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return near_duplicate_vectors(table(spark, source_dir, "embeddings"))
+
+
+def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that a passage of an earlier one holds too, and a digest of those that stay."""
+    cut = without_repeated_passages(table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
