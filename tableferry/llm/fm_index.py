@@ -9,6 +9,9 @@ from __future__ import annotations
 import numpy as np
 
 
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
 def suffix_order(tokens: np.ndarray, depth: int) -> np.ndarray:
     """The places of ``tokens``, sorted by the ``depth`` tokens (at least) that start there."""
     n = len(tokens)
@@ -55,8 +58,8 @@ class FMIndex:
         """Follow each place through all levels; the distance from where 0 leads counts the token before the place."""
         for bit, blocks, before, zeros in self.levels:
             block = place >> 6
-            ones = before[block] + np.bitwise_count(blocks[block] & ((np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)))
-            place = np.where(token >> bit & 1, zeros + ones, place - ones)
+            ones = np.bitwise_count(blocks[block] & _BELOW[place & 63]) + before[block]
+            place = np.where(token & (1 << bit), ones + zeros, place - ones)
         return place
 
     def extend(self, token: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,10 +70,11 @@ class FMIndex:
         """Which of the patterns ``tokens[start:start + length]`` stand in two places or more, and their rows.
 
         A pattern's matching statistic is how far it can be followed back with two places left; those that
-        fall short of ``length`` are given up at once.
+        fall short of ``length`` are given up at once, first of all those with a token that stands nowhere else.
         """
-        left = np.arange(len(starts))
-        last = tokens[starts + length - 1]
+        lone = np.concatenate([[0], np.cumsum((np.diff(self.first) == 1)[tokens])])
+        left = np.flatnonzero(lone[starts + length] == lone[starts])
+        last = tokens[starts[left] + length - 1]
         low, high = self.first[last], self.first[last + 1]
         for k in range(length - 2, -1, -1):
             often = high - low > 1

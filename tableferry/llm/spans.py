@@ -18,7 +18,7 @@ from tableferry.llm.storage import stored
 from tableferry.llm.words import _BASE, _DOWN, _INVERSE, _UP, BLOCK_BYTES, _powers, mix, text_bytes
 
 WHITE_SPACE = b"\x20\x09\x0A\x0B\x0C\x0D"
-ROUND_BYTES = 16 << 20
+ROUND_BYTES = 4 << 20
 
 
 class Reading(NamedTuple):

@@ -85,7 +85,7 @@ def test_index_finds_every_repeated_pattern():
         index = FMIndex(tokens, length)
         found, low, high = index.repeats(tokens, starts, length)
         patterns = [tuple(tokens[s:s + length]) for s in starts]
-        places = {p: {s for s in starts if patterns[s] == p} for p in set(patterns)}
-        assert set(found) == {s for s in starts if len(places[patterns[s]]) > 1}
-        for s, a, b in zip(found, low, high):
-            assert set(index.order[a:b]) == places[patterns[s]]
+        places = {p: {s for s, q in zip(starts, patterns) if q == p} for p in set(patterns)}
+        assert set(found) == {k for k, p in enumerate(patterns) if len(places[p]) > 1}
+        for k, a, b in zip(found, low, high):
+            assert set(index.order[a:b]) == places[patterns[k]]
