@@ -11,6 +11,7 @@ from tableferry.llm.licenses import find_licenses
 from tableferry.llm.mixing import mixture
 from tableferry.llm.near_duplicates import near_duplicates
 from tableferry.llm.personal_data import personal_data_report
+from tableferry.llm.phrases import collocations
 from tableferry.llm.pieces import encode_documents, read_vocabulary
 from tableferry.llm.quality import quality_verdicts
 from tableferry.llm.repeated_lines import drop_repeated_lines
@@ -84,3 +85,8 @@ def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that a passage of an earlier one holds too, and a digest of those that stay."""
     cut = without_repeated_passages(table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mine_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(table(spark, source_dir, "documents"))
