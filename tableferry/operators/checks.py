@@ -112,10 +112,12 @@ _TEMPORAL_UDTS = ("timestamptz", "timestamp", "date")
 _JSON_UDTS = ("json", "jsonb")
 
 
-def refusal_reasons(df: DataFrame, table: str, catalog: Catalog,
-                    parents: dict[str, DataFrame]) -> DataFrame:
+def refusal_reasons(df: DataFrame, table: str, catalog: Catalog, parents: dict[str, DataFrame],
+                    loaded: dict[str, Column] | None = None) -> DataFrame:
     """Every row with ``_reasons``: the reasons the target would refuse it, in ``REASONS`` order.
 
+    ``loaded`` gives, for columns that a load converts, the value that will be loaded; parents are searched for it.
+
     Orphans are found on distinct key values first (map-side combined);
     the row-level join that follows has a parent side with one row per key,
     and adaptive execution splits a hot child key across tasks.  Repeated
@@ -131,10 +133,10 @@ def refusal_reasons(df: DataFrame, table: str, catalog: Catalog,
         c = F.col(f"`{spec.column_name}`")
         dt = df.schema[spec.column_name].dataType
         if spec.fk_table is not None and spec.fk_table in parents and spec.fk_table != table:
-            parent = parents[spec.fk_table]
-            orphans = orphan_values(df, spec.column_name, parent, spec.fk_column).select(
+            parent, key = parents[spec.fk_table], (loaded or {}).get(spec.column_name, c)
+            orphans = orphan_values(df.select(key.alias("_key")), "_key", parent, spec.fk_column).select(
                 F.col("_v").alias(f"_orphan_{spec.column_name}"), F.lit(True).alias(f"_is_orphan_{spec.column_name}"))
-            work = work.join(orphans, c == F.col(f"_orphan_{spec.column_name}"), "left")
+            work = work.join(orphans, key == F.col(f"_orphan_{spec.column_name}"), "left")
             flags.append(("orphan_key", F.coalesce(F.col(f"_is_orphan_{spec.column_name}"), F.lit(False))))
         if spec.udt_name in _TEMPORAL_UDTS and isinstance(dt, T.StringType):
             flags.append(("bad_timestamp", bad_temporal_text(c)))
