@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.jobs.common import table
-from tableferry.operators.verdicts import run_queries, verify_workload as verify
+from tableferry.jobs.common import catalog, table
+from tableferry.operators.verdicts import compare_databases, run_queries, verify_workload as verify
+from tableferry.plans.conform import MYSQL_CLEANING, conform_to_target
 from tableferry.session import work_dir
 from tableferry.sources import workload as wl
+from tableferry.sources.target import read_table, write_table
 
 SCHOOL_TABLES = ("schools", "frpm", "satscores")
 
@@ -51,14 +53,33 @@ def scan_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every workload query against the school tables; a failure is an error value with zero rows."""
     register_views(spark, source_dir)
     texts = [(r["question_id"], r["source_query"])  # query texts only
-             for r in wl.keep_runnable(table(spark, source_dir, "workload")).collect()]
-    rows = [(qid, err is None, err, fp.columns if fp else None, fp.rows if fp else 0)
-            for qid, fp, err in run_queries(spark, texts)]
+             for r in wl.keep_runnable(table(spark, source_dir, "workload_spark")).collect()]
+    rows = [(qid, err is None, err, result.columns if result else None, result.rows if result else 0)
+            for qid, result, err in run_queries(spark, texts)]
     return spark.createDataFrame(rows, "question_id string, ok boolean, error string, columns int, row_count bigint")
 
 
 def verify_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict per workload query and target from the candidates, run on the school tables."""
     register_views(spark, source_dir)
-    return verify(spark, wl.keep_runnable(table(spark, source_dir, "workload")),
-                  table(spark, source_dir, "candidates"))
+    return verify(spark, wl.keep_runnable(table(spark, source_dir, "workload_spark")),
+                  table(spark, source_dir, "candidates_spark"))
+
+
+def migrate_with_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrate the school tables to MySQL types and say which answers of the workload survive it.
+
+    Source and target tables are views of the same names in two sessions.  Every row is loaded, whatever its keys, in
+    its stored place, so an answer changes only if a value did.
+    """
+    out, known = work_dir(spark, "migrate_with_queries"), catalog(spark, source_dir)
+    source, target = spark.newSession(), spark.newSession()
+    for session in (source, target):
+        session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    register_views(source, source_dir)
+    for name in SCHOOL_TABLES:
+        write_table(conform_to_target(table(spark, source_dir, name), "mysql", known.table(name), **MYSQL_CLEANING), f"{out}/target", name)
+        read_table(target, f"{out}/target", name).createOrReplaceTempView(name)
+    verdicts = compare_databases(source, target, table(spark, source_dir, "workload_spark"))
+    verdicts.coalesce(1).write.json(f"{out}/verdicts")
+    return spark.read.schema(verdicts.schema).json(f"{out}/verdicts")

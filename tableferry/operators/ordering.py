@@ -46,9 +46,12 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position",
     task is recomputed after an executor is lost.
     """
     n = range_partitions(df, partitions)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = checkpointed(ranged)
+    return current_positions(df.repartitionByRange(n, *order).sortWithinPartitions(*order), name)
+
+
+def current_positions(df: DataFrame, name: str = "position") -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the order that ``df`` has now, such as that of a sort."""
+    ranged = checkpointed(df.withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = _partition_offsets(counts, "_part", "_n")
