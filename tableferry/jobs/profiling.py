@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tableferry.jobs.common import catalog, sources, table
 from tableferry.operators import checks, profile
 from tableferry.plans.catalog import Catalog
+from tableferry.plans.plan import save_plan
+from tableferry.plans.schema import plan_for_schema, table_definitions, target_schema
 from tableferry.plans.sizing import size_string_columns as size_columns
 from tableferry.session import work_dir
 from tableferry.sources import target as tgt
@@ -110,3 +112,16 @@ def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                      catalog(spark, source_dir), out).collect()
     refused = tgt.read_table(spark, f"{out}/_quarantine", "inspections")
     return refused.select("inspection_id", "reasons")
+
+
+def plan_target_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, key and reference of every column of a MySQL target, with its table definitions and load plan saved."""
+    out = work_dir(spark, "plan_target_schema")
+    tables, known = sources(spark, source_dir), catalog(spark, source_dir)
+    target_schema(tables, known).coalesce(1).write.parquet(f"{out}/columns")
+    columns = spark.read.parquet(f"{out}/columns")
+    rows = columns.collect()  # one row per column
+    definitions = spark.createDataFrame([(text + ";",) for _, text in table_definitions(rows)], "value string")
+    definitions.coalesce(1).write.text(f"{out}/definitions")
+    save_plan(spark, plan_for_schema(tables, known, rows), f"{out}/plan")
+    return columns

@@ -108,7 +108,7 @@ def check_lengths(tables: dict[str, DataFrame], catalog: Catalog) -> DataFrame:
 # Reasons a target refuses a row, in the order they are listed on a refused row.
 REASONS = ("orphan_key", "bad_timestamp", "bad_json", "null_key", "duplicate_key")
 
-_TEMPORAL_UDTS = ("timestamptz", "timestamp", "date")
+_TEMPORAL_UDTS = ("timestamptz", "timestamp")
 _JSON_UDTS = ("json", "jsonb")
 
 

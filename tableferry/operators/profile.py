@@ -107,7 +107,7 @@ def infer_column_types(tables: dict[str, DataFrame]) -> DataFrame:
     """For each string column decide from all rows whether it is really boolean, int, bigint or date.
 
     Values are trimmed and empty ones ignored.  Leading-zero codes keep a
-    column as text.
+    column as text, and so do numbers that no 64-bit column can hold.
     """
     frames = []
     for name, df in tables.items():
@@ -124,11 +124,12 @@ def infer_column_types(tables: dict[str, DataFrame]) -> DataFrame:
                      F.count_if(present & ~v.isin("0", "1")).alias(f"nb{i}"),
                      F.count_if(present & ~is_int).alias(f"ni{i}"),
                      F.count_if(present & is_int & v.try_cast("int").isNull()).alias(f"big{i}"),
+                     F.count_if(present & is_int & v.try_cast("bigint").isNull()).alias(f"huge{i}"),
                      F.count_if(present & ~is_date).alias(f"nd{i}")]
             kind = (F.when(F.col(f"p{i}") == 0, F.lit("text"))
                     .when(F.col(f"nb{i}") == 0, F.lit("boolean"))
                     .when((F.col(f"ni{i}") == 0) & (F.col(f"big{i}") == 0), F.lit("int"))
-                    .when(F.col(f"ni{i}") == 0, F.lit("bigint"))
+                    .when((F.col(f"ni{i}") == 0) & (F.col(f"huge{i}") == 0), F.lit("bigint"))
                     .when(F.col(f"nd{i}") == 0, F.lit("date"))
                     .otherwise(F.lit("text")))
             items.append((col, ordinal, [kind]))
