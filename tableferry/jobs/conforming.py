@@ -17,9 +17,12 @@ from tableferry.functions import values as V
 from tableferry.functions.names import sanitize_names
 from tableferry.jobs.common import catalog, sources, table
 from tableferry.operators.keys import add_surrogate_key as surrogate
+from tableferry.operators.load import migrate_database
+from tableferry.operators.reconcile import diff_unordered
 from tableferry.plans.conform import apply_conform_plan, conform_plan, conformed_column
 from tableferry.plans.graph import load_order as order_tables
 from tableferry.plans.targets import MYSQL_DIRECT_COPY, mysql_type_column
+from tableferry.session import work_dir
 
 
 def sanitize_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -179,29 +182,27 @@ def default_cleaning(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def apply_transforms(tables: dict[str, DataFrame],
-                     transforms: dict[str, Callable[[DataFrame], DataFrame]] | Callable[[DataFrame], DataFrame]
-                     ) -> dict[str, DataFrame]:
-    """Run user conversion code per table between export and load; table names are kept."""
-    out = {}
-    for name, df in tables.items():
-        fn = transforms.get(name) if isinstance(transforms, dict) else transforms
-        out[name] = df.transform(fn) if fn else df
-    return out
-
-
 def custom_transform(spark: SparkSession, source_dir: str,
-                     transforms: dict | Callable[[DataFrame], DataFrame] = default_cleaning) -> DataFrame:
-    """Apply user code to every exported table, keeping its name; report columns in and out and rows out."""
-    tables = sources(spark, source_dir)
-    converted = apply_transforms(tables, transforms)
-    frames = []
+                     transforms: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+    """Migrate the source tables with user code run on each between export and load, and say what it changed.
+
+    ``transforms`` maps table names to importable functions; by default every table is cleaned for MySQL.  The code's
+    names are saved in the plan, so a replay runs them again.  One row per table: the load's counts and the number of
+    source rows that do not reach the load as they were.
+    """
+    out, tables = work_dir(spark, "custom_transform"), sources(spark, source_dir)
+    chosen = dict.fromkeys(tables, default_cleaning) if transforms is None else transforms
+    report = migrate_database(spark, tables, catalog(spark, source_dir), "mysql", f"{out}/target", transforms=chosen)
+    changed = []
     for name, df in tables.items():
-        out = converted[name]
-        frames.append(out.agg(F.count(F.lit(1)).alias("rows_out")).select(
-            F.lit(name).alias("table_name"), F.lit(len(df.columns)).alias("columns_in"),
-            F.lit(len(out.columns)).alias("columns_out"), "rows_out"))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        count = F.lit(0).cast("long")
+        if name in chosen:
+            after = chosen[name](df)
+            # A changed set of columns changes every row.
+            count = (diff_unordered(df, after).where("side = 'source_only'").select(F.coalesce(F.sum("copies"), F.lit(0))).scalar()
+                     if after.columns == df.columns else df.select(F.count(F.lit(1))).scalar())
+        changed.append(spark.range(1).select(F.lit(name).alias("table_name"), count.cast("long").alias("changed_rows")))
+    return report.drop("load_order").join(reduce(DataFrame.unionByName, changed), "table_name")
 
 
 MAP_CATALOG_TYPES_SQL = (

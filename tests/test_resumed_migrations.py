@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.jobs import conforming
 from tableferry.jobs.common import catalog, sources, table
 from tableferry.operators import load
 from tableferry.sources import target as tgt
@@ -73,6 +74,13 @@ def test_user_code_is_saved_with_the_plan_and_replayed(spark, odd, scratch):
     assert all(r.identical and r.replay_rows for r in replay)
 
 
+def test_what_user_code_changes(spark, odd):
+    rows = {r.table_name: r for r in conforming.custom_transform(spark, odd, {"schools": upper_names}).collect()}
+    schools = table(spark, odd, "schools")
+    assert rows["schools"].changed_rows == schools.where(F.upper("School") != F.col("School")).count() > 0
+    assert {rows[n].changed_rows for n in TABLES if n != "schools"} == {0} and {r.status for r in rows.values()} == {"loaded"}
+
+
 def test_user_code_must_be_importable(spark, odd, scratch):
     with pytest.raises(ValueError, match="cannot be imported"):
         load.migrate_database(spark, {"schools": table(spark, odd, "schools")}, catalog(spark, odd), "mysql", scratch,
