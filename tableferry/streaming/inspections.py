@@ -3,8 +3,8 @@
 Each micro-batch is checked like a batch load (unknown school, unreadable
 time, invalid JSON, repeated id) and split: accepted rows go to the target
 table under the batch's id, refused rows whole with their reasons to the
-quarantine.  An id already loaded by an earlier batch is refused as
-``duplicate_key``.  Loaded ids are kept in an index beside the target,
+quarantine.  An id that an earlier batch held, loaded or refused, is refused
+as ``duplicate_key``.  Ids are kept in an index beside the target,
 partitioned by id block and batch: a batch reads only the index partitions
 of the blocks its ids fall in, so a lookup costs what the batch touches, not
 the whole table.  Entries of the batch itself are excluded, so a batch
@@ -38,12 +38,12 @@ def id_block(key: str, block_size: int) -> Column:
 
 
 def _index_dir(target_dir: str, table: str) -> str:
-    return f"{target_dir.rstrip('/')}/_loaded_ids/{table}"
+    return f"{target_dir.rstrip('/')}/_seen_ids/{table}"
 
 
-def _loaded_before(spark: SparkSession, target_dir: str, table: str, key: str, load_id: str,
+def _seen_before(spark: SparkSession, target_dir: str, table: str, key: str, load_id: str,
                    blocks: list[int] | None = None) -> DataFrame | None:
-    """Ids loaded by earlier batches, read only from the index partitions of ``blocks``."""
+    """Ids seen by earlier batches, read only from the index partitions of ``blocks``."""
     try:
         index = spark.read.parquet(_index_dir(target_dir, table))
         _ = index.schema
@@ -55,26 +55,26 @@ def _loaded_before(spark: SparkSession, target_dir: str, table: str, key: str, l
     return index.select(key, ID_BLOCK)
 
 
-def _record_loaded(accepted: DataFrame, target_dir: str, table: str, key: str, load_id: str) -> None:
-    """Add a batch's accepted ids to the index; rewriting the same batch replaces its own entries."""
-    (accepted.select(key, ID_BLOCK).withColumn(tgt.LOAD_ID, F.lit(load_id))
+def _record_seen(batch: DataFrame, target_dir: str, table: str, key: str, load_id: str) -> None:
+    """Add a batch's ids to the index; rewriting the same batch replaces its own entries."""
+    (batch.where(F.col(key).isNotNull()).select(key, ID_BLOCK).distinct().withColumn(tgt.LOAD_ID, F.lit(load_id))
      .write.partitionBy(ID_BLOCK, tgt.LOAD_ID).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .parquet(_index_dir(target_dir, table)))
 
 
 def check_batch(batch: DataFrame, table: str, catalog: Catalog, parents: dict[str, DataFrame],
                 earlier_ids: DataFrame | None, key: str, block_size: int = 1_000_000) -> DataFrame:
-    """Rows of one batch with ``_reasons``, ids loaded by earlier batches refused as duplicates."""
+    """Rows of one batch with ``_reasons``, ids seen by earlier batches refused as duplicates."""
     staged = refusal_reasons(batch, table, catalog, parents).withColumn(ID_BLOCK, id_block(key, block_size))
     if earlier_ids is None:
         return staged
     seen = earlier_ids.select(F.col(key).alias("_seen"), F.col(ID_BLOCK).alias("_seen_block"),
-                              F.lit(True).alias("_was_loaded"))
+                              F.lit(True).alias("_was_seen"))
     marked = staged.join(seen, (staged[ID_BLOCK] == F.col("_seen_block")) & (staged[key] == F.col("_seen")), "left")
-    again = F.coalesce(F.col("_was_loaded"), F.lit(False))
+    again = F.coalesce(F.col("_was_seen"), F.lit(False))
     reasons = F.when(again & ~F.array_contains("_reasons", "duplicate_key"),
                      F.array_append("_reasons", F.lit("duplicate_key"))).otherwise(F.col("_reasons"))
-    return marked.withColumn("_reasons", reasons).drop("_seen", "_seen_block", "_was_loaded")
+    return marked.withColumn("_reasons", reasons).drop("_seen", "_seen_block", "_was_seen")
 
 
 def stream_load_inspections(spark: SparkSession, source_dir: str, schools: DataFrame, catalog: Catalog,
@@ -92,7 +92,7 @@ def stream_load_inspections(spark: SparkSession, source_dir: str, schools: DataF
         load_id = batch_load_id(batch_id)
         # The batch's id blocks: a short list (id range over block size), read to prune the index.
         blocks = [r[0] for r in batch.select(id_block("inspection_id", block_size)).distinct().collect()]
-        earlier = _loaded_before(spark, target_dir, table, "inspection_id", load_id, blocks)
+        earlier = _seen_before(spark, target_dir, table, "inspection_id", load_id, blocks)
         staged = check_batch(batch, table, catalog, parents, earlier, "inspection_id", block_size)
         staged = staged.withColumn("inspected_local", drop_timezone(F.col("inspected_at"), schema["inspected_at"].dataType))
         staged = staged.persist()
@@ -101,7 +101,7 @@ def stream_load_inspections(spark: SparkSession, source_dir: str, schools: DataF
             tgt.write_table(accepted.select(*ACCEPTED_COLUMNS), target_dir, table, mode="append", load_id=load_id)
             tgt.write_table(refused.drop(ID_BLOCK, "inspected_local"), f"{target_dir.rstrip('/')}/_quarantine", table, mode="append",
                             load_id=load_id)
-            _record_loaded(accepted, target_dir, table, "inspection_id", load_id)
+            _record_seen(staged, target_dir, table, "inspection_id", load_id)
         finally:
             staged.unpersist()
         if on_batch:

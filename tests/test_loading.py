@@ -103,6 +103,31 @@ def test_copy_tables_only_touches_chosen(spark, odd, scratch):
     assert dict(copied.dtypes)["tags"] == "string" and dict(copied.dtypes)["inspected_at"] == "timestamp_ntz"
 
 
+def test_copy_commits_in_batches_and_goes_on_after_a_stop(spark, sf, scratch, monkeypatch):
+    table(spark, sf, "frpm").repartition(5).write.parquet(f"{scratch}/source/frpm")
+    frpm, write, left = spark.read.parquet(f"{scratch}/source/frpm"), tgt.write_table, [3]
+
+    def stopping(*args, **kwargs):
+        write(*args, **kwargs)
+        left[0] -= 1
+        if not left[0]:
+            raise Crash("stop after writing a batch, before it is recorded")
+
+    monkeypatch.setattr(tgt, "write_table", stopping)
+    with pytest.raises(Crash):
+        load.copy_tables(spark, {"frpm": frpm}, catalog(spark, sf), f"{scratch}/target", batch_bytes=1)
+    monkeypatch.undo()
+    batches = []
+    monkeypatch.setattr(tgt, "write_table", lambda *args, **kwargs: (batches.append(1), write(*args, **kwargs)))
+    out = load.copy_tables(spark, {"frpm": frpm}, catalog(spark, sf), f"{scratch}/target", batch_bytes=1, resume=True).first()
+    assert len(batches) == 3 and out.rows_copied == frpm.count()
+    assert reconcile.diff_unordered(frpm, tgt.read_table(spark, f"{scratch}/target", "frpm")).isEmpty()
+    again = load.copy_tables(spark, {"frpm": frpm}, catalog(spark, sf), f"{scratch}/target", batch_bytes=1, resume=True).first()
+    assert len(batches) == 3 and again.rows_copied == frpm.count()
+    load.copy_tables(spark, {"frpm": frpm.limit(10)}, catalog(spark, sf), f"{scratch}/target")
+    assert tgt.read_table(spark, f"{scratch}/target", "frpm").count() == 10
+
+
 def test_resume_rows(spark, sf, scratch):
     tgt.write_table(table(spark, sf, "frpm_loaded"), scratch, "frpm", load_id="first")
     appended = load.append_missing_rows(spark, table(spark, sf, "frpm"), scratch, "frpm",
@@ -179,6 +204,11 @@ def test_stream_inspections_refuses_resent_rows(spark, sf, scratch):
     batch = profiling.quarantine_split(spark, insp, schools, cat, f"{scratch}/batch")
     batch.collect()
     want = tgt.read_table(spark, f"{scratch}/batch", "inspections")
+    def refusals(folder):
+        rows = tgt.read_table(spark, f"{folder}/_quarantine", "inspections").select("inspection_id", "reasons").collect()
+        return Counter((r.inspection_id, tuple(r.reasons)) for r in rows)
+
+    assert refusals(f"{scratch}/target") == refusals(f"{scratch}/batch")
     assert got.groupBy("inspection_id").count().where("count > 1").isEmpty()
     assert {r[0] for r in got.select("inspection_id").collect()} == \
         {r[0] for r in want.select("inspection_id").collect()}
