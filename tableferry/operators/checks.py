@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.functions.values import bad_temporal_text, is_valid_json
-from tableferry.operators.keys import row_fingerprint
+from tableferry.operators.keys import each_copy, row_fingerprint
 from tableferry.plans.catalog import Catalog
 
 
@@ -112,32 +112,19 @@ _TEMPORAL_UDTS = ("timestamptz", "timestamp")
 _JSON_UDTS = ("json", "jsonb")
 
 
-def refusal_reasons(df: DataFrame, table: str, catalog: Catalog, parents: dict[str, DataFrame],
-                    loaded: dict[str, Column] | None = None) -> DataFrame:
-    """Every row with ``_reasons``: the reasons the target would refuse it, in ``REASONS`` order.
-
-    ``loaded`` gives, for columns that a load converts, the value that will be loaded; parents are searched for it.
-
-    Orphans are found on distinct key values first (map-side combined);
-    the row-level join that follows has a parent side with one row per key,
-    and adaptive execution splits a hot child key across tasks.  Repeated
-    primary-key values are found by aggregating identical copies: all copies
-    but one are refused as ``duplicate_key`` and the copies are rebuilt by
-    ``explode`` from the count, so no task ever holds a whole key group.
-    """
-    flags = []
-    work = df
+def _with_reasons(df: DataFrame, table: str, catalog: Catalog, orphans: dict[str, tuple[Column, DataFrame]]) -> DataFrame:
+    """``df`` with ``_reasons``, repeated keys aside; ``orphans`` has each foreign key's value and its values without a parent."""
+    flags, work = [], df
     for spec in catalog.table(table):
         if spec.column_name not in df.columns:
             continue
         c = F.col(f"`{spec.column_name}`")
         dt = df.schema[spec.column_name].dataType
-        if spec.fk_table is not None and spec.fk_table in parents and spec.fk_table != table:
-            parent, key = parents[spec.fk_table], (loaded or {}).get(spec.column_name, c)
-            orphans = orphan_values(df.select(key.alias("_key")), "_key", parent, spec.fk_column).select(
-                F.col("_v").alias(f"_orphan_{spec.column_name}"), F.lit(True).alias(f"_is_orphan_{spec.column_name}"))
-            work = work.join(orphans, key == F.col(f"_orphan_{spec.column_name}"), "left")
-            flags.append(("orphan_key", F.coalesce(F.col(f"_is_orphan_{spec.column_name}"), F.lit(False))))
+        if spec.column_name in orphans:
+            key, values = orphans[spec.column_name]
+            orphan = f"_orphan_{spec.column_name}"
+            work = work.join(values.select(F.col("_v").alias(orphan)), key == F.col(orphan), "left")
+            flags.append(("orphan_key", F.col(orphan).isNotNull()))
         if spec.udt_name in _TEMPORAL_UDTS and isinstance(dt, T.StringType):
             flags.append(("bad_timestamp", bad_temporal_text(c)))
         if spec.udt_name in _JSON_UDTS and isinstance(dt, T.StringType):
@@ -151,24 +138,42 @@ def refusal_reasons(df: DataFrame, table: str, catalog: Catalog, parents: dict[s
         if same:
             ordered.append(F.when(reduce(lambda a, b: a | b, same), F.lit(reason)))
     base = F.array_compact(F.array(*ordered)) if ordered else F.array().cast("array<string>")
-    work = work.select(*[F.col(f"`{c}`") for c in df.columns], base.alias("_reasons"))
+    return work.select(*[F.col(f"`{c}`") for c in df.columns], base.alias("_reasons"))
+
+
+def refusal_reasons(df: DataFrame, table: str, catalog: Catalog, parents: dict[str, DataFrame],
+                    loaded: dict[str, Column] | None = None) -> DataFrame:
+    """Every row with ``_reasons``: the reasons the target would refuse it, in ``REASONS`` order.
+
+    ``loaded`` gives, for columns that a load converts, the value that will be loaded; parents are searched for it.
+    Orphans are found on distinct key values first (map-side combined); the row-level join that follows has a parent
+    side with one row per key, and adaptive execution splits a hot child key across tasks.
+
+    Of the rows that share a primary key one is kept and the others are refused as ``duplicate_key``.  Keys are counted
+    first, so that only rows with a repeated key are grouped.  Their identical copies are counted, not gathered, and
+    written out again by many tasks, a bounded number at a time.
+    """
+    orphans = {}
+    for spec in catalog.table(table):
+        if spec.column_name in df.columns and spec.fk_table is not None and spec.fk_table in parents and spec.fk_table != table:
+            key = (loaded or {}).get(spec.column_name, F.col(f"`{spec.column_name}`"))
+            orphans[spec.column_name] = key, orphan_values(df.select(key.alias("_key")), "_key", parents[spec.fk_table], spec.fk_column)
+    pk = catalog.primary_key(table)
     if not pk:
-        return work
-    # One row per key is kept and the others are refused as duplicates, each with its own content.
-    keyed_null = reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNull() for c in pk])
-    unkeyed = work.where(keyed_null)
-    keys = [F.col(f"`{c}`") for c in pk]
-    grouped = work.where(~keyed_null).withColumn("_print", row_fingerprint(df)).groupBy(*keys, "_print").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.any_value(F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in pk], F.col("_reasons"))).alias("_row"))
+        return _with_reasons(df, table, catalog, orphans)
+    names, keys = [F.col(f"`{c}`") for c in df.columns], [F.col(f"`{c}`") for c in pk]
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(*keys)
+    # Keys with a NULL match nothing here, so their rows stay single.
+    single = _with_reasons(df.join(repeated, pk, "left_anti").select(*names), table, catalog, orphans)
+    several = _with_reasons(df.join(repeated, pk, "left_semi").select(*names), table, catalog, orphans)
+    grouped = several.withColumn("_print", row_fingerprint(df)).groupBy(*keys, "_print").agg(
+        F.count(F.lit(1)).alias("_copies"), F.any_value(F.struct(*[c for c, n in zip(names, df.columns) if n not in pk], F.col("_reasons"))).alias("_row"))
     # Keys with several contents keep the one with the smallest fingerprint.
-    several = grouped.groupBy(*keys).agg(F.min("_print").alias("_kept"), F.count(F.lit(1)).alias("_contents")).where("_contents > 1")
-    grouped = grouped.join(several.drop("_contents"), pk, "left")
-    copies = grouped.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    dup = F.when((F.col("_copy") > 1) | (F.col("_print") != F.coalesce("_kept", "_print")), F.array(F.lit("duplicate_key"))).otherwise(F.array().cast("array<string>"))
-    keyed = copies.select(*[F.col(f"`{c}`") if c in pk else F.col("_row")[c].alias(c) for c in df.columns],
-                          F.concat(F.col("_row._reasons"), dup).alias("_reasons"))
-    return keyed.unionByName(unkeyed)
+    kept = grouped.groupBy(*keys).agg(F.min("_print").alias("_kept"))
+    copies = each_copy(grouped.join(kept, pk), F.lit(1), F.col("_copies"))
+    dup = F.when((F.col("_copy") > 1) | (F.col("_print") != F.col("_kept")), F.array(F.lit("duplicate_key"))).otherwise(F.array().cast("array<string>"))
+    return single.unionByName(copies.select(*[F.col(f"`{c}`") if c in pk else F.col("_row")[c].alias(c) for c in df.columns],
+                                            F.concat(F.col("_row._reasons"), dup).alias("_reasons")))
 
 
 def split_refused(staged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,22 @@ def row_fingerprint(df: DataFrame):
     return F.concat(F.lpad(F.hex(first), 16, "0"), F.lpad(F.hex(second), 16, "0"))
 
 
+COPIES_AT_ONCE = 10_000
+
+
+def each_copy(counted: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row for every number from ``first`` to ``last``, named ``_copy``.
+
+    Numbers are cut into ranges of ``COPIES_AT_ONCE`` that are dealt out before they are written out, so that no task
+    emits all copies of a row that makes up much of a table.
+    """
+    steps = F.sequence(first.cast("long"), last.cast("long"), F.lit(COPIES_AT_ONCE).cast("long"))
+    ranges = counted.select("*", F.explode(steps).alias("_from"), last.cast("long").alias("_last"))
+    width = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (ranges.repartition(width).select("*", F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + COPIES_AT_ONCE - 1, F.col("_last")))).alias("_copy"))
+            .drop("_from", "_last"))
+
+
 def add_surrogate_key(df: DataFrame, name: str = "row_key", salt_buckets: int = 64) -> DataFrame:
     """Add a key that is unique per row, non-NULL, and depends only on row content.
 

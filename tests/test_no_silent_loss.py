@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import sqlite3
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tableferry.functions import values
 from tableferry.operators.checks import refusal_reasons, split_refused
 from tableferry.operators.load import append_missing_rows
 from tableferry.operators.profile import infer_primary_keys, profile_distinct_estimate
-from tableferry.plans.catalog import Catalog
+from tableferry.plans.catalog import Catalog, ColumnSpec
 from tableferry.sources import snapshot, target
 from tableferry.sources.sqlite import read_sqlite_table
 from tableferry.sources.tables import read_optional
@@ -88,3 +89,14 @@ def test_key_with_an_empty_value_is_found(spark):
 ])
 def test_value_rules(spark, rule, text, expected):
     assert spark.createDataFrame([(text,)], "v string").select(rule(F.col("v"))).first()[0] == expected
+
+
+def test_a_row_repeated_very_often(spark):
+    known = Catalog([ColumnSpec("t", "id", 1, "int8", "int8", pk_position=1), ColumnSpec("t", "v", 2, "text", "text")])
+    often = spark.range(45_000).select(F.lit(7).cast("long").alias("id"), F.lit("same").alias("v"))
+    df = often.unionByName(spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "d")], "id long, v string"))
+    staged = refusal_reasons(df, "t", known, {}).withColumn("task", F.spark_partition_id())
+    rows = Counter((r.id, r.v if r.id != 2 else "", tuple(r._reasons)) for r in staged.collect())
+    assert rows == {(7, "same", ()): 1, (7, "same", ("duplicate_key",)): 44_999, (1, "a", ()): 1, (2, "", ()): 1,
+                    (2, "", ("duplicate_key",)): 1, (None, "d", ("null_key",)): 2}
+    assert staged.where("id = 7").groupBy("task").count().agg(F.max("count")).first()[0] < 45_000
