@@ -79,8 +79,9 @@ def revealing_terms(docs: DataFrame, spans: DataFrame, contexts: int = CONTEXTS,
                 "around", lambda x: F.regexp_extract_all(F.lower(x), F.lit(TERM), F.lit(0)))))).alias("term")))
     pairs = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= contexts)
     pairs = stored(pairs, "near-terms")
-    words = docs.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    held = (words.join(pairs.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts")))
+    # Each text counts once; its words are added up before they meet the pairs, so one row per word is joined.
+    words = docs.select("text").distinct().select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
+    held = words.groupBy("term").agg(F.count(F.lit(1)).alias("texts")).join(pairs.select("term").distinct(), "term")
     total = docs.agg(F.count(F.lit(1))).first()[0]
     known = spans.groupBy(F.concat_ws(":", "kind", F.lower("value")).alias("entity")).agg(F.approx_count_distinct("row").alias("holding"))
     chance = F.least(F.lit(1.0), F.col("together") / F.col("texts"))
