@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.jobs.common import catalog, sources, table
-from tableferry.operators import checks, profile
+from tableferry.operators import checks, profile, references
 from tableferry.plans.catalog import Catalog
 from tableferry.plans.plan import save_plan
 from tableferry.plans.schema import plan_for_schema, table_definitions, target_schema
@@ -54,6 +54,11 @@ def infer_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.infer_primary_keys(sources(spark, source_dir))
 
 
+def infer_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns that refer to a key of another source table, judged by their rows alone."""
+    return references.infer_foreign_keys(sources(spark, source_dir))
+
+
 def profile_distinct_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct values per column and a key-candidate shortlist."""
     est = profile.profile_distinct_estimate(sources(spark, source_dir))

@@ -12,7 +12,8 @@ import pytest
 from tableferry.session import build_session
 
 TABLES = ("schools", "frpm", "frpm_loaded", "satscores", "inspections", "workload", "candidates",
-          "bench_questions", "column_catalog", "customer", "orders")
+          "bench_questions", "column_catalog", "customer", "orders",
+          "lineitem", "part", "supplier", "nation", "region")
 
 
 @pytest.fixture(scope="session")
