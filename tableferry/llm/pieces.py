@@ -195,24 +195,25 @@ class PieceCoder:
         """The ``n`` best segmentations of one chunk with their scores, best first.
 
         The search starts at the end.  The priority of a partial path is its own score plus the
-        forward score of the place it has reached, the exact best that can still be added.
+        forward score of the place it has reached, the exact best that can still be added.  Of equal
+        priorities the newest path goes on first, or ever more paths would tie in runs of one letter.
         """
         ends = self._edges(chunk)
         forward = _viterbi(ends)[0]
         found: list[tuple[float, tuple[int, ...]]] = []
         queue, order = [(-forward[-1], 0, len(chunk), 0.0, None)], 0
         while queue and len(found) < n:
-            cost, _, at, score, path = heapq.heappop(queue)
+            _, _, at, score, path = heapq.heappop(queue)
             if not at:
                 ids: list[int] = []
                 while path:
                     ids += path[0]
                     path = path[1]
-                found.append((-cost, tuple(ids)))
+                found.append((score, tuple(ids)))
                 continue
             for start, gain, piece in ends[at]:
-                order += 1
-                heapq.heappush(queue, (-(score + gain + forward[start]), order, start, score + gain, (piece, path)))
+                order -= 1
+                heapq.heappush(queue, (-round(score + gain + forward[start], 9), order, start, score + gain, (piece, path)))
         return found
 
     def _split(self, text: str) -> list[str]:
@@ -258,7 +259,10 @@ class PieceCoder:
             found = self._ranked.get((chunks[k], n))
             if found is None:
                 found = self._ranked[chunks[k], n] = self.segmentations(chunks[k], n)
-            change = [(found[0][0] - s, [(int(first[k]), len(found[0][1]), ids)] if rank else []) for rank, (s, ids) in enumerate(found)]
+            # Of segmentations that tie for the best score, the text has the one that was remembered.
+            size = int(self._size[at[k]])
+            chosen = tuple(self._ids[self._begin[at[k]]:][:size].tolist())
+            change = [(0.0, [])] + [(max(0.0, found[0][0] - s), [(int(first[k]), size, ids)]) for s, ids in found if ids != chosen][:n - 1]
             choices = heapq.nsmallest(n, ((loss + more, made + [*swap]) for loss, made in choices for more, swap in change), key=lambda c: c[0])
         return [(score - loss, made) for loss, made in choices]
 
@@ -268,11 +272,14 @@ class PieceCoder:
 
 
 def _viterbi(ends: list[list[Edge]]) -> tuple[list[float], list[Edge | None], float]:
-    """Best score to reach each place, the last piece on that way, and the loss of the second best path."""
+    """Best score to reach each place, the last piece on that way, and the loss of the second best path.
+
+    Of equal scores the one with the shortest last piece counts, as everywhere.
+    """
     forward, last, gap = [0.0], [None], [float("inf")]
     for edges in ends[1:]:
-        ranked = heapq.nlargest(2, ((forward[e[0]] + e[1], -k) for k, e in enumerate(edges)))
-        edge = edges[-ranked[0][1]]
+        ranked = heapq.nlargest(2, ((forward[e[0]] + e[1], e[0], k) for k, e in enumerate(edges)))
+        edge = edges[ranked[0][2]]
         forward.append(ranked[0][0])
         last.append(edge)
         gap.append(min(gap[edge[0]], ranked[0][0] - ranked[1][0] if len(ranked) > 1 else float("inf")))

@@ -55,6 +55,20 @@ def test_vectors_equal_brute_force(spark, monkeypatch, width):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_likely_search_finds_nearly_all_links(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 60)
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(400, 64))
+    # Second vectors at a cosine of about 0.92, close to the threshold; some base vectors come three times.
+    rows = np.concatenate([base, base + rng.normal(size=base.shape) * 0.42, base[:30], base[:30]])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table, certain=False).collect()}
+    assert len(got) == len(rows) and all(got[i] <= n for i, n in enumerate(links))
+    assert sum(got.values()) >= 0.95 * links.sum() > 500
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
 
