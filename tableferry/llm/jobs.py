@@ -78,7 +78,7 @@ def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
-    return near_duplicate_vectors(table(spark, source_dir, "embeddings"))
+    return near_duplicate_vectors(table(spark, source_dir, "embeddings"), certain=False)
 
 
 def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,11 @@
 Equal vectors are compared once, with their number as weight.  Every vector belongs to the cell
 of its nearest centroid.  It also visits each cell whose border (the plane between the two
 centroids) is closer than half the distance of two vectors at the threshold: of any pair split by
-a border, one of the two is that close, so no pair is missed.  Cells are cut into blocks, and one
-task compares two blocks, however large a cell is.  Pairs are counted, not listed.
+a border, one of the two is that close, so no pair is missed.  In many dimensions that border region
+covers most cells, though few pairs differ in just that direction.  The likely search therefore visits
+a cell only if its border is as close as a pair at the threshold reaches across it in all but about
+0.3% of directions.  Cells are cut into blocks, and one task compares two blocks, however large a cell
+is.  Pairs are counted, not listed.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ SAMPLE = 20_000
 CELL = 2_000
 MOST_CELLS = 1_024
 BLOCK = 2_048
+DEVIATIONS = 3.0
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, steps: int = 12, seed: int = 1) -> np.ndarray:
@@ -107,7 +111,7 @@ def _compare(centers, reach: float, threshold: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, sample: int = SAMPLE) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, sample: int = SAMPLE, certain: bool = True) -> DataFrame:
     """One row per row of ``vectors`` (vec_id long, embedding array): vec_id, n_links, component_id, kept.
 
     Two vectors are linked if their cosine, in double precision, is at least ``threshold`` (above 0).
@@ -115,7 +119,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, sample: i
     over links, and ``kept`` is true where that is the row itself.  Null, empty and all-zero vectors
     and those that hold a null, NaN or infinity have no links.  Shorter vectors count as ended with
     zeros.  Rows repeated with one vec_id count as rows of their own.  Other columns are ignored.
-    The centroids are fitted on at most about ``sample`` vectors; every vector is compared.
+    The centroids are fitted on at most about ``sample`` vectors; every vector is compared.  If
+    ``certain``, every linked pair is found; its work grows with the square of the table in many
+    dimensions.  Otherwise a pair may be missed where the border of two cells divides it and the
+    difference of the two vectors points straight across.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -140,7 +147,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, sample: i
     cells = int(min(MOST_CELLS, max(1, round(total / CELL))))
     centers = spark.sparkContext.broadcast(
         spherical_kmeans(_unit(seen["vector"]), cells) if len(seen) else np.eye(1, longest))
-    reach = float(np.sqrt(2 - 2 * threshold)) / 2 + 1e-9
+    # The share of a random direction that lies along a given one has a deviation of 1 / sqrt(dimensions).
+    across = 1.0 if certain else min(1.0, DEVIATIONS / longest ** 0.5)
+    reach = across * float(np.sqrt(2 - 2 * threshold)) / 2 + 1e-9
 
     placed = stored(distinct.select("node", "copies", "vector").mapInPandas(
         _assign(centers, reach), "node long, copies long, vector array<double>, home int, cell int"), "cells")
