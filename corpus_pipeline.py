@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry.llm.jobs import table, vocabulary
 from tableferry.llm.mixing import mix_documents
@@ -36,8 +37,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents repeated or left out so that sources reach their target weights."""
-    return mix_documents(docs)
+    """Documents repeated or left out so that sources reach their target weights.
+
+    Documents without a word, among them those whose lines all stand in earlier ones, add nothing and go.
+    """
+    return mix_documents(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
