@@ -3,25 +3,23 @@
 The distinct shingles of the corpus are put in one global order: rare ones first, by hash
 within a class of frequency.  Two uses are made of it:
 
-* Each set posts its first shingles in that order.  Sets that share a posting are candidates.
+* Each set posts its first shingles in that order, just so many that an alike set cannot lack them
+  all.  Sets that share a posting are candidates.
 * The order is cut into fragments.  For a candidate pair the shingles in common are counted in
   each fragment separately, and the counts are summed per pair.
 
 Documents with equal sets form one class and are compared once.  Large groups of near copies
 are first joined through three leaders per posted shingle; only sets that are still apart are then
-paired with each other, so the number of pairs does not follow the square of a group.
+paired with each other.  Once the groups are known, the links inside each are counted block by block.
 
-A pair at or above the threshold goes unnoticed with a probability below 1e-8, the chance that the
-two share far fewer postings than sets so much alike do on average; this is the only approximation
-besides 64-bit hashes.
+No pair at or above the threshold is missed; the only approximation is that shingles and sets are
+told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import blake2b
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +32,14 @@ from tableferry.llm.words import hashed_words, mix, shingles, text_bytes
 
 WIDTH = 5
 PERCENT = 75
-POSTED = 64
-POSTED_FREQUENT = 16
+SPARE_POSTINGS = 4
 FRAGMENTS = 4
 COUNTER_BITS = 18
 FILTER_BITS = 24
+BLOCK_SHINGLES = 1 << 20
+SET_OVERHEAD = 1000
+MATRIX_COLUMNS = 4096
+SLICE_ROWS = 500
 
 
 def _sets(texts: list, width: int) -> Iterator[np.ndarray]:
@@ -47,6 +48,13 @@ def _sets(texts: list, width: int) -> Iterator[np.ndarray]:
         yield grams[np.diff(grams, prepend=~grams[:1]) != 0]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few texts at a time, as their sets take several times the memory of the texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def _set_id(grams: np.ndarray) -> int:
     """One hash for a whole set, given in order."""
     return int.from_bytes(blake2b(grams, digest_size=8).digest(), "little", signed=True)
@@ -56,7 +64,7 @@ def _describe(width: int):
     """Rows (doc_id, text_id, set_id, n) of documents; rows (null, null, counter, n) with the task's shingle counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             ids, sizes = [], []
             for grams in _sets(text_bytes(batch, "text"), width):
                 sizes.append(len(grams))
@@ -86,79 +94,85 @@ def _frequency_classes(counters: DataFrame) -> np.ndarray:
     return np.where(excess < 1, 0, 1 + np.log(np.maximum(excess, 1)) / np.log(4)).astype(np.uint8)
 
 
-@lru_cache(maxsize=1 << 16)
-def _least_shared(total: int, common: int, posted: int) -> int:
-    """Postings that a set shares with any alike one, but for a chance of 1e-9.
+def _least_shared(total, common, posted):
+    """Postings that a set shares with another at least: of its ``total`` shingles ``common`` are in both, ``posted`` are looked at."""
+    return np.maximum(0, posted - (total - common))
 
-    Of ``total`` shingles in random order at least ``common`` are in the other set, and the first
-    ``posted`` are looked at.
-    """
-    ways, limit = 0, comb(total, posted)
-    for k in range(posted + 1):
-        ways += comb(common, k) * comb(total - common, posted - k)
-        if ways * 10 ** 9 > limit:
-            return k
-    return posted
 
+def _spare(n, percent: int):
+    """Shingles that an alike set can lack of a set of ``n``."""
+    return n - (percent * n + 99) // 100
 
-def _postings(width: int, percent: int, classes):
-    none = np.empty(0, np.uint64)
 
-    def chosen(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, int]:
-        n = len(grams)
+def _postings(width: int, percent: int, classes):
+    def chosen(grams: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
         kind = classes.value[(grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-        rare = grams[kind == 0]
-        spare = n - (percent * n + 99) // 100  # shingles that an alike set can lack
-        picked = rare[:POSTED]
-        if len(rare) <= (spare if n <= 85 else 0.36 * n):  # only such sets can be alike without a rare shingle in common
-            # One class of frequency must then be as much alike as the whole sets.
-            return picked, np.concatenate([none, *(grams[kind == k][:POSTED_FREQUENT] for k in np.unique(kind) if k)]), 1, len(rare)
-        # Even if all frequent shingles are in common, so many of the rare ones still have to be.
-        return picked, none, max(1, _least_shared(len(rare), len(rare) - spare, len(picked))), len(rare)
+        rare, spare = grams[kind == 0], _spare(len(grams), percent)
+        if len(rare) > spare:
+            return len(rare), rare[:spare + SPARE_POSTINGS], grams[:0]
+        # Only such sets can be alike without a rare shingle in common.
+        frequent = grams[kind > 0][np.argsort(kind[kind > 0], kind="stable")]
+        return len(rare), rare, frequent[:spare + 1 - len(rare)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # equal sets post once per task
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for grams in _sets(text_bytes(batch, "text"), width):
                 set_id = _set_id(grams) if len(grams) else None
                 if set_id is not None and set_id not in seen:
                     seen.add(set_id)
-                    posted, frequent, need, rare = chosen(grams)
-                    rows.append((set_id, len(grams), need, rare, posted.view(np.int64), frequent.view(np.int64)))
+                    rare, posted, frequent = chosen(grams)
+                    rows.append((set_id, len(grams), rare, posted.view(np.int64), frequent.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int32(), pa.int64(), *[pa.list_(pa.int64())] * 2))],
-                ["set_id", "n", "need", "rare", "grams", "frequent"])
+                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 2))],
+                ["set_id", "n", "rare", "grams", "frequent"])
     return run
 
 
 def _promising(percent: int):
-    """Of pairs with their sizes and number of rare postings in common, those that may reach the threshold."""
-    def needed(na: int, nb: int, ra: int, rb: int) -> int:
-        common = -(-percent * (na + nb) // (100 + percent)) - min(na - ra, nb - rb)
-        if common > min(ra, rb):
-            return POSTED + 1
-        # Shares are rounded down to twentieths, so that few cases have to be worked out.
-        return min(_least_shared(r, max(0, common * 20 // max(1, r)) * r // 20, min(r, POSTED)) for r in (ra, rb))
-
+    """Of pairs with their number of rare postings in common and their sizes, those that may reach the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(k).to_pylist() for k in range(2, 7)))
-            keep = [shared >= needed(*sizes) for shared, *sizes in rows]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            shared, na, nb, ra, rb = (batch.column(k).to_numpy() for k in range(2, 7))
+            common = -(-percent * (na + nb) // (100 + percent))
+            needed = [_least_shared(n, common, np.minimum(r, _spare(n, percent) + SPARE_POSTINGS)) for n, r in ((na, ra), (nb, rb))]
+            yield batch.select([0, 1]).filter(pa.array(shared >= np.minimum(*needed)))
     return run
 
 
+def _wanted_sets(docs: DataFrame, first: DataFrame, wanted: DataFrame):
+    """Documents (text_id, text) and a filter of fixed size for those whose set is ``wanted``.
+
+    The filter spares shuffling all texts; what it lets through by chance is dropped by a join with ``wanted``.
+    """
+    place = F.col("text_id").bitwiseAND((1 << FILTER_BITS) - 1)
+    words = (first.join(wanted, "set_id", "left_semi").select(place.alias("place"))
+             .groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return docs.select("text_id", "text"), docs.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+
+
+def _read_sets(batches: Iterator[pa.RecordBatch], width: int, wanted) -> Iterator[list[np.ndarray]]:
+    """The sets of the wanted texts of each batch; equal texts are read once per task."""
+    seen = set()
+    for batch in _slices(batches):
+        place = batch.column(0).to_numpy() & ((1 << FILTER_BITS) - 1)
+        batch = batch.filter(pa.array((wanted.value[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1))
+        new = []
+        for text_id in batch.column(0).to_pylist():
+            new.append(text_id not in seen)
+            seen.add(text_id)
+        yield [grams for grams in _sets(text_bytes(batch.filter(pa.array(new, pa.bool_())), "text"), width) if len(grams)]
+
+
 def _fragments(width: int, wanted):
     """The sets of wanted documents cut along the global order of hashes: rows (set_id, n, fragment, grams)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place = batch.column(0).fill_null(0).to_numpy() & ((1 << FILTER_BITS) - 1)
-            batch = batch.filter(pa.array((wanted.value[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1))
+        for sets in _read_sets(batches, width, wanted):
             ids, sizes, parts, values = [], [], [], []
-            for grams in _sets(text_bytes(batch, "text"), width):
-                if not len(grams):
-                    continue
+            for grams in sets:
                 cuts = np.searchsorted(grams, [np.uint64((k << 64) // FRAGMENTS) for k in range(1, FRAGMENTS)])
                 for k, part in enumerate(np.split(grams, cuts)):
                     if len(part):
@@ -177,14 +191,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, first: DataFrame, width: int, per
     wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
     # All joins are on set and fragment, so that the fragments are shuffled once and read from there by each.
     each = F.explode(F.lit(list(range(FRAGMENTS))))
-    place = F.col("doc_id").bitwiseAND((1 << FILTER_BITS) - 1)
-    # A filter of fixed size spares shuffling all texts; what it lets through by chance finds no pair below.
-    words = (first.join(wanted, "set_id", "left_semi").where("doc_id is not null").select(place.alias("place"))
-             .groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    parts = (docs.where("doc_id is not null").mapInArrow(_fragments(width, docs.sparkSession.sparkContext.broadcast(bits.view(np.uint64))),
-                                                         "set_id long, n long, fragment int, grams array<long>")
+    texts, chosen = _wanted_sets(docs, first, wanted)
+    parts = (texts.mapInArrow(_fragments(width, chosen), "set_id long, n long, fragment int, grams array<long>")
              .join(wanted.withColumn("fragment", each), ["set_id", "fragment"], "left_semi").dropDuplicates(["set_id", "fragment"]))
     pairs = pairs.withColumn("fragment", each)
     a = parts.select(F.col("set_id").alias("a"), F.col("n").alias("na"), "fragment", F.col("grams").alias("ga"))
@@ -195,31 +203,82 @@ def _linked(pairs: DataFrame, docs: DataFrame, first: DataFrame, width: int, per
     return common.where(100 * F.col("common") >= percent * (F.col("na") + F.col("nb") - F.col("common"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """One row per row of ``docs`` (doc_id long, text): doc_id, n_shingles, component_id, n_links, text_id, kept.
+def _whole_sets(width: int, wanted):
+    """The sets of wanted documents: rows (set_id, grams)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in _read_sets(batches, width, wanted):
+            yield pa.RecordBatch.from_arrays([pa.array([_set_id(g) for g in sets], pa.int64()),
+                                              pa.array([g.view(np.int64) for g in sets], pa.list_(pa.int64()))], ["set_id", "grams"])
+    return run
 
-    ``component_id`` is the smallest doc_id that a document reaches over pairs whose shingle sets
-    overlap by at least ``percent`` of their union; ``n_links`` counts the links found between its
-    set and different sets; ``kept`` is true for the document that stands for its group.  ``text_id``,
-    a hash, tells apart texts that share a doc_id; one of them stands for the group.
-    A null or empty text has no shingles and no links; a text below ``width`` words is one shingle.
-    Of repeated rows with one doc_id all are returned alike.  A null doc_id is carried along and
-    never stands for a group.  Other columns are ignored.
+
+def _links_between_blocks(percent: int):
+    """For the sets of two blocks of a group (or of one), the documents in the other block that each is alike to."""
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        grams, copies, block = (rows.column(c).combine_chunks() for c in ("grams", "copies", "block"))
+        copies, block = copies.to_numpy(), block.to_numpy()
+        sizes = grams.value_lengths().to_numpy().astype(np.int64)
+        low, high = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+        _, column, times = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner, met = np.repeat(np.arange(len(sizes)), sizes), times[column] > 1
+        owner, column = owner[met], (np.cumsum(times > 1) - 1)[column[met]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        common = np.zeros((len(low), len(high)), np.int64)
+        starts = np.arange(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS)
+        for start, a, b in zip(starts, np.searchsorted(column, starts), np.searchsorted(column, starts + MATRIX_COLUMNS)):
+            holds = np.zeros((len(sizes), MATRIX_COLUMNS), np.float32)
+            holds[owner[a:b], column[a:b] - start] = 1
+            common += (holds[low] @ holds[high].T).astype(np.int64)
+        alike = 100 * common >= percent * (sizes[low][:, None] + sizes[high][None, :] - common)
+        found = np.zeros(len(sizes), np.int64)
+        if key[1] == key[2]:
+            np.fill_diagonal(alike, False)
+        else:
+            found[high] = copies[low] @ alike
+        found[low] = alike @ copies[high]
+        return pa.table({"set_id": rows.column("set_id"), "found": pa.array(found)})
+    return run
+
+
+def _count_links(known: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``set_id`` and ``n_links`` for the sets ``known`` with their component: other documents alike to one with this set.
+
+    In a component of one or two sets all documents are linked.  Larger ones are cut into blocks of bounded size,
+    and every two blocks are compared in a task of their own.
     """
+    spread = F.ceil(F.sum(F.col("n") + SET_OVERHEAD) / BLOCK_SHINGLES).cast("int").alias("blocks")
+    groups = known.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("copies").alias("members"), spread)
+    placed = stored(known.join(groups, "component").select("set_id", "text_id", "copies", "component", "sets", "members", "blocks"), "groups")
+    large = placed.where("sets > 2").withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)"))
+    texts, chosen = _wanted_sets(docs, large, large.select("set_id"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    compared = (texts.mapInArrow(_whole_sets(width, chosen), "set_id long, grams array<long>").dropDuplicates(["set_id"])
+                .join(large, "set_id").select("set_id", "grams", "copies", "component", "block", other)
+                .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other"))
+    found = compared.groupBy("component", "low", "high").applyInArrow(_links_between_blocks(percent), "set_id long, found long")
+    found = found.groupBy("set_id").agg(F.sum("found").alias("found"))
+    return (placed.join(found, "set_id", "left")
+            .select("set_id", F.when(F.col("sets") > 2, F.col("found") + F.col("copies")).otherwise(F.col("members")).alias("n_links"))
+            .withColumn("n_links", F.col("n_links") - 1))
+
+
+def _grouped(docs: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
+    """See ``near_duplicates``; ``n_links`` only on demand."""
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-                       .mapInArrow(_describe(width), "doc_id long, text_id long, set_id long, n long, counter boolean"), "sets")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
+    described = stored(docs.mapInArrow(_describe(width), "doc_id long, text_id long, set_id long, n long, counter boolean"), "sets")
     rows = described.where("not counter").drop("counter")
     first = stored(rows.where("set_id is not null").groupBy("set_id")
-                   .agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_id"))).alias("chief"), F.count(F.lit(1)).alias("copies"))
-                   .withColumn("doc_id", F.col("chief.doc_id")), "classes")
+                   .agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_id"))).alias("chief"), F.min("text_id").alias("text_id"),
+                        F.first("n").alias("n"), F.count(F.lit(1)).alias("copies")), "classes")
 
     classes = spark.sparkContext.broadcast(_frequency_classes(described.where("counter")))
-    posted = (docs.mapInArrow(_postings(width, percent, classes), "set_id long, n long, need int, rare long, grams array<long>, frequent array<long>")
-              .select("set_id", "n", "need", "rare", F.explode(F.concat(*[F.transform(c, lambda g: F.struct(g.alias("gram"), F.lit(c == "frequent").alias("frequent")))
+    posted = (docs.mapInArrow(_postings(width, percent, classes), "set_id long, n long, rare long, grams array<long>, frequent array<long>")
+              .select("set_id", "n", "rare", F.explode(F.concat(*[F.transform(c, lambda g: F.struct(g.alias("gram"), F.lit(c == "frequent").alias("frequent")))
                                                                           for c in ("grams", "frequent")])).alias("posting"))
-              .select("set_id", "n", "need", "rare", "posting.*"))
+              .select("set_id", "n", "rare", "posting.*"))
     # Most shingles are in one set only.  They are dropped where all postings meet for the only time.
     meeting = Window.partitionBy("gram")
     posted = (posted.withColumn("low", F.min("set_id").over(meeting)).withColumn("high", F.max("set_id").over(meeting))
@@ -228,20 +287,24 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
 
     alike = F.col("nb") * percent <= F.col("na") * 100
     alike = alike & (F.col("na") * percent <= F.col("nb") * 100)
-    # Alike sets share so many rare shingles, even if all their frequent ones are in common.  They need to meet in a
-    # frequent one only if none of those may be posted: with a chance of exp(-21) or more, and never if too few are left out.
+    # Alike sets share so many rare shingles, even if all their frequent ones are in common.  Where both post
+    # frequent shingles they post all their rare ones, and need to meet in a frequent one only if none are shared.
     shared = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent)) - F.least(F.col("na") - F.col("ra"), F.col("nb") - F.col("rb"))
-    rare = F.greatest("ra", "rb")
-    alike = alike & (~F.col("frequent") | (shared <= 0) | ((shared <= rare - POSTED) & (shared * POSTED <= 21 * rare)))
-    enough = F.count(F.lit(1)) >= F.min(F.least("need_a", "need_b"))
+    alike = alike & (~F.col("frequent") | (shared <= 0))
+
+    def candidates(met: DataFrame) -> DataFrame:
+        """Pairs (a, b) that share enough postings, of rows with one shared posting each."""
+        return (met.groupBy("a", "b").agg(F.count_if(~F.col("frequent")).alias("shared"), *(F.max(c).alias(c) for c in ("na", "nb", "ra", "rb")))
+                .mapInArrow(_promising(percent), "a long, b long"))
 
     # The set with the fewest rare shingles is the likely model of a group of edited copies.
-    one = F.struct("set_id", "n", "need", "rare")
+    one = F.struct("set_id", "n", "rare")
     leaders = (posted.groupBy("gram").agg(F.min(one).alias("low"), F.max(one).alias("high"), F.min(F.struct("rare", one.alias("one"))).alias("model"))
                .where("low.set_id != high.set_id").select("gram", F.explode(F.array_distinct(F.array("low", "high", "model.one"))).alias("lead"))
-               .select("gram", F.col("lead.set_id").alias("a"), F.col("lead.n").alias("na"), F.col("lead.need").alias("need_a"), F.col("lead.rare").alias("ra")))
-    pairs = (posted.join(leaders, "gram").withColumnsRenamed({"set_id": "b", "n": "nb", "need": "need_b", "rare": "rb"}).where("a != b").where(alike)
-             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(enough.alias("enough")).where("enough").select("a", "b"))
+               .select("gram", F.col("lead.set_id").alias("a"), F.col("lead.n").alias("na"), F.col("lead.rare").alias("ra")))
+    met = posted.join(leaders, "gram").withColumnsRenamed({"set_id": "b", "n": "nb", "rare": "rb"}).where("a != b").where(alike)
+    turned = {x: F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)) for x, y in (("a", "b"), ("b", "a"), ("na", "nb"), ("nb", "na"), ("ra", "rb"), ("rb", "ra"))}
+    pairs = candidates(met.select("frequent", *(c.alias(x) for x, c in turned.items())))
     near = stored(_linked(stored(pairs, "pairs"), docs, first, width, percent), "near")
 
     group = connected_components(near)
@@ -249,34 +312,44 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
              .withColumn("component", F.coalesce("component", "set_id")))
     mixed = apart.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = stored(apart.join(mixed.select("gram"), "gram", "left_semi"), "apart")
-    left = apart.withColumnsRenamed({"set_id": "a", "n": "na", "need": "need_a", "rare": "ra", "component": "ca"})
-    right = apart.withColumnsRenamed({"set_id": "b", "n": "nb", "need": "need_b", "rare": "rb", "component": "cb"})
-    rest = (left.join(right, ["gram", "frequent"]).where("a < b and ca != cb").where(alike)
-            .groupBy("a", "b").agg(enough.alias("enough"), F.count_if(~F.col("frequent")).alias("shared"), *(F.max(c).alias(c) for c in ("na", "nb", "ra", "rb")))
-            .where("enough").drop("enough").mapInArrow(_promising(percent), "a long, b long"))
+    left = apart.withColumnsRenamed({"set_id": "a", "n": "na", "rare": "ra", "component": "ca"})
+    right = apart.withColumnsRenamed({"set_id": "b", "n": "nb", "rare": "rb", "component": "cb"})
+    rest = candidates(left.join(right, ["gram", "frequent"]).where("a < b and ca != cb").where(alike))
     links = near.unionByName(_linked(stored(rest, "pairs"), docs, first, width, percent))
-    links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near")
-
-    group = connected_components(links)
-    degree = (links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
-              .groupBy("node").agg(F.count(F.lit(1)).alias("n_links")))
-    known = (first.join(group.join(degree, "node").withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id")))
+    group = connected_components(stored(links, "near")).withColumnRenamed("node", "set_id")
+    known = first.join(group, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = known.groupBy("component").agg(F.min("chief").alias("lead"), F.sum("copies").alias("members")).where("members > 1")
-    named = known.join(lowest, "component").select("set_id", "lead", "n_links")
+    named = known.join(lowest, "component").select("set_id", "lead")
+    links = [F.lit(None).cast("long").alias("n_links")]
+    if count_links:
+        named = _count_links(known, docs, width, percent).join(named, "set_id", "left")
+        links = [F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")]
     return (rows.join(named, "set_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("lead.doc_id", "doc_id").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), "text_id",
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("lead.doc_id", "doc_id").alias("component_id"), *links, "text_id",
                     F.coalesce((F.col("doc_id") == F.col("lead.doc_id")) & (F.col("text_id") == F.col("lead.text_id")), F.lit(True)).alias("kept")))
 
 
+def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """One row per row of ``docs`` (doc_id long, text): doc_id, n_shingles, component_id, n_links, text_id, kept.
+
+    ``component_id`` is the smallest doc_id that a document reaches over pairs whose shingle sets
+    overlap by at least ``percent`` of their union; ``n_links`` counts the other documents that
+    overlap so much with it, copies included; ``kept`` is true for the document that stands for its group.  ``text_id``,
+    a hash, tells apart texts that share a doc_id; one of them stands for the group.
+    A null or empty text has no shingles and no links; a text below ``width`` words is one shingle.
+    Of repeated rows with one doc_id all are returned alike.  A null doc_id is carried along and
+    never stands for a group.  Other columns are ignored.
+    """
+    return _grouped(docs, width, percent, count_links=True)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one row of every group of near duplicates, all columns kept.
 
     Texts are judged one by one, also where they share a doc_id.  Of rows repeated with one doc_id
     and text, one stays.  Rows without a doc_id and texts without words all stay.
     """
-    judged = (near_duplicates(docs, width, percent).where("doc_id is not null and n_shingles > 0")
+    judged = (_grouped(docs, width, percent, count_links=False).where("doc_id is not null and n_shingles > 0")
               .groupBy(F.col("doc_id").alias("_judged_doc"), F.col("text_id").alias("_judged_text"))
               .agg(F.first("kept").alias("_judged_kept"), F.count(F.lit(1)).alias("_judged_rows")))
     judged = stored(judged.where("not _judged_kept or _judged_rows > 1"), "judged")

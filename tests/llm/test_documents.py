@@ -94,6 +94,42 @@ def test_large_group_of_edited_copies(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_every_link_of_edited_copies_is_counted(spark):
+    rng = random.Random(2)
+    rows = []
+    for k, (size, group) in enumerate([(60, 90), (400, 25), (9, 12), (1500, 6), (30, 2), (30, 1)]):
+        base = sentence(rng, size).split()
+        for i in range(group):
+            words = list(base)
+            for _ in range(rng.randint(0, 1 + size // 25)):
+                words[rng.randrange(size)] = f"edit{i}"
+            rows.append((1000 * k + i, " ".join(words), "s"))
+            rows.append((1000 * k + 500 + i, " ".join(words).upper(), "s"))
+    sets = {i: shingle_set(t) for i, t, _ in rows}
+    links = Counter()
+    for a, b in itertools.combinations(sets, 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= 75 * len(sets[a] | sets[b]):
+            links.update((a, b))
+    assert {r.doc_id: r.n_links for r in near_duplicates(frame(spark, rows)).collect()} == {i: links[i] for i in sets}
+
+
+def test_links_between_blocks_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr("tableferry.llm.near_duplicates.BLOCK_SHINGLES", 20_000)
+    rng = random.Random(4)
+    base = sentence(rng, 100).split()
+    rows = [(i, " ".join(w if k != i else f"edit{i}" for k, w in enumerate(base)), "s") for i in range(100)]
+    assert {r.n_links for r in near_duplicates(frame(spark, rows)).collect()} == {99}
+
+
+def test_text_without_doc_id_links_its_neighbours(spark):
+    words = sentence(random.Random(7), 60).split()
+    longer, longest = words + [f"more{k}" for k in range(14)], words + [f"more{k}" for k in range(28)]
+    rows = [(1, " ".join(words), "s"), (None, " ".join(longer), "s"), (3, " ".join(longest), "s")]
+    got = {r.doc_id: (r.component_id, r.n_links) for r in near_duplicates(frame(spark, rows)).collect()}
+    assert got == {1: (1, 1), None: (1, 2), 3: (1, 1)}
+
+
 def test_repeated_lines(spark):
     passage = "".join(f"This is the repeated sentence number {k} of it. " for k in range(7))
     rows = [(1, f"First page. {passage}The end.\n", "a"), (2, f"Another page begins. {passage}It ends otherwise.\nBye.", "a"),
