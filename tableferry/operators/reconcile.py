@@ -84,6 +84,38 @@ def diff_ordered(source: DataFrame, target: DataFrame, profile: str = "abs6") ->
     return cells.select("position", "column_name", "source_value", "target_value", "ordinal")
 
 
+def _fingerprinted(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables in the wider of their column types, with each row's fingerprint as ``_fp``."""
+    names = [F.col(f"`{c}`") for c in source.columns]
+    wider = source.select(*names).union(target.select(*names)).schema
+    cols = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in wider]
+    s, t = source.select(*cols), target.select(*cols)
+    return s.withColumn("_fp", row_fingerprint(s)), t.withColumn("_fp", row_fingerprint(t))
+
+
+def _differing_copies(s: DataFrame, t: DataFrame) -> DataFrame:
+    """Fingerprints with unequal numbers of copies: ``_fp``, ``_sc`` in the source and ``_tc`` in the target."""
+    both = s.select("_fp", F.lit(True).alias("_source")).unionByName(t.select("_fp", F.lit(False).alias("_source")))
+    return (both.groupBy("_fp").agg(F.count_if("_source").alias("_sc"), F.count_if(~F.col("_source")).alias("_tc"))
+            .where(F.col("_sc") != F.col("_tc")))
+
+
+def count_differences(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row: copies that only the source holds (``missing``) and only the target holds (``extra``).
+
+    The sums of ``diff_unordered``'s copies by side, from the rows' fingerprints alone.
+    """
+    surplus = F.col("_sc") - F.col("_tc")
+    return _differing_copies(*_fingerprinted(source, target)).agg(
+        F.coalesce(F.sum(F.greatest(surplus, F.lit(0))), F.lit(0)).cast("long").alias("missing"),
+        F.coalesce(F.sum(F.greatest(-surplus, F.lit(0))), F.lit(0)).cast("long").alias("extra"))
+
+
+def same_rows(source: DataFrame, target: DataFrame) -> bool:
+    """Whether two tables with the same columns are the same multiset of rows."""
+    return _differing_copies(*_fingerprinted(source, target)).isEmpty()
+
+
 def diff_unordered(source: DataFrame, target: DataFrame) -> DataFrame:
     """Rows whose multiplicity differs between two tables with the same columns.
 
@@ -92,21 +124,12 @@ def diff_unordered(source: DataFrame, target: DataFrame) -> DataFrame:
     equals NaN.  Columns whose types differ, such as int and bigint, are
     compared in the wider type.
 
-    Only a 128-bit fingerprint of each row (see ``row_fingerprint``) is
-    shuffled: copies are counted per fingerprint on each side with map-side
-    combining, the two count tables (one row per distinct row) are joined,
-    and row contents are fetched only for the fingerprints that differ.
+    Copies are counted per 128-bit fingerprint of each row (see
+    ``row_fingerprint``) with map-side combining, and row contents are
+    fetched only for the fingerprints that differ.
     """
-    names = [F.col(f"`{c}`") for c in source.columns]
-    wider = source.select(*names).union(target.select(*names)).schema
-    cols = [F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in wider]
-    s = source.select(*cols).withColumn("_fp", row_fingerprint(source.select(*cols)))
-    t = target.select(*cols).withColumn("_fp", row_fingerprint(target.select(*cols)))
-    sc = s.groupBy("_fp").agg(F.count(F.lit(1)).alias("_sc"))
-    tc = t.groupBy("_fp").agg(F.count(F.lit(1)).alias("_tc"))
-    counts = sc.join(tc, "_fp", "full_outer").select(
-        "_fp", F.coalesce("_sc", F.lit(0)).alias("_sc"), F.coalesce("_tc", F.lit(0)).alias("_tc"))
-    diff = counts.where(F.col("_sc") != F.col("_tc"))
+    s, t = _fingerprinted(source, target)
+    diff = _differing_copies(s, t)
     rows = (s.unionByName(t).join(diff.select("_fp"), "_fp", "left_semi")
             .groupBy("_fp").agg(F.any_value(F.struct(*[F.col(f"`{c}`") for c in source.columns])).alias("_row")))
     joined = diff.join(rows, "_fp")
@@ -119,16 +142,12 @@ def diff_unordered(source: DataFrame, target: DataFrame) -> DataFrame:
 def reconcile_load(source: DataFrame, target: DataFrame, key: list[str]) -> DataFrame:
     """One verdict row: counts, rows missing and extra as multisets, and keys missing from the target."""
     spark = source.sparkSession
-    diff = diff_unordered(source, target)
-    missing = diff.select(F.coalesce(F.sum(F.when(F.col("side") == "source_only", F.col("copies"))),
-                                     F.lit(0)).cast("long")).scalar()
-    extra = diff.select(F.coalesce(F.sum(F.when(F.col("side") == "target_only", F.col("copies"))),
-                                   F.lit(0)).cast("long")).scalar()
+    differences = count_differences(source, target)
     s_keys = source.select(*key).distinct()
     t_keys = target.select(*key).distinct()
     missing_keys = s_keys.join(t_keys, [s_keys[k].eqNullSafe(t_keys[k]) for k in key], "left_anti")
     out = spark.range(1).select(_rows(source).alias("source_rows"), _rows(target).alias("target_rows"),
-                                missing.alias("missing_rows"), extra.alias("extra_rows"),
+                                *(differences.select(c).scalar().alias(f"{c}_rows") for c in ("missing", "extra")),
                                 _rows(missing_keys).alias("missing_school_years"))
     verdict = F.when((F.col("missing_rows") == 0) & (F.col("extra_rows") == 0), "match").otherwise("mismatch")
     return out.withColumn("verdict", verdict)
