@@ -18,7 +18,7 @@ from tableferry.functions.names import sanitize_names
 from tableferry.jobs.common import catalog, sources, table
 from tableferry.operators.keys import add_surrogate_key as surrogate
 from tableferry.operators.load import migrate_database
-from tableferry.operators.reconcile import diff_unordered
+from tableferry.operators.reconcile import count_differences
 from tableferry.plans.conform import apply_conform_plan, conform_plan, conformed_column
 from tableferry.plans.graph import load_order as order_tables
 from tableferry.plans.targets import MYSQL_DIRECT_COPY, mysql_type_column
@@ -199,7 +199,7 @@ def custom_transform(spark: SparkSession, source_dir: str,
         if name in chosen:
             after = chosen[name](df)
             # A changed set of columns changes every row.
-            count = (diff_unordered(df, after).where("side = 'source_only'").select(F.coalesce(F.sum("copies"), F.lit(0))).scalar()
+            count = (count_differences(df, after).select("missing").scalar()
                      if after.columns == df.columns else df.select(F.count(F.lit(1))).scalar())
         changed.append(spark.range(1).select(F.lit(name).alias("table_name"), count.cast("long").alias("changed_rows")))
     return report.drop("load_order").join(reduce(DataFrame.unionByName, changed), "table_name")
