@@ -56,8 +56,8 @@ def _seen_before(spark: SparkSession, target_dir: str, table: str, key: str, loa
 
 
 def _record_seen(batch: DataFrame, target_dir: str, table: str, key: str, load_id: str) -> None:
-    """Add a batch's ids to the index; rewriting the same batch replaces its own entries."""
-    (batch.where(F.col(key).isNotNull()).select(key, ID_BLOCK).distinct().withColumn(tgt.LOAD_ID, F.lit(load_id))
+    """Add a batch's ids to the index, one file per id block; rewriting the same batch replaces its own entries."""
+    (batch.where(F.col(key).isNotNull()).select(key, ID_BLOCK).distinct().repartition(ID_BLOCK).withColumn(tgt.LOAD_ID, F.lit(load_id))
      .write.partitionBy(ID_BLOCK, tgt.LOAD_ID).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .parquet(_index_dir(target_dir, table)))
 
@@ -79,12 +79,17 @@ def check_batch(batch: DataFrame, table: str, catalog: Catalog, parents: dict[st
 
 def stream_load_inspections(spark: SparkSession, source_dir: str, schools: DataFrame, catalog: Catalog,
                             target_dir: str, checkpoint: str, table: str = "inspections",
-                            files_per_batch: int = 1, block_size: int = 1_000_000,
+                            files_per_batch: int = 1, block_size: int = 1_000_000, batch_bytes: int | None = None,
                             on_batch: Callable[[int], None] | None = None) -> None:
-    """Run the load to the end of the available input (restartable from ``checkpoint``)."""
+    """Run the load to the end of the available input (restartable from ``checkpoint``).
+
+    A batch holds ``files_per_batch`` files or, when given, as many as fit into ``batch_bytes``: every batch has fixed
+    costs and lists the index of those before it, so many small files should not each be one.
+    """
     folder, pattern = stream_source(source_dir)
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch))
+    size = ("maxBytesPerTrigger", str(batch_bytes)) if batch_bytes else ("maxFilesPerTrigger", str(files_per_batch))
+    stream = (spark.readStream.schema(schema).option(*size)
               .option("pathGlobFilter", pattern).parquet(folder))
     parents = {"schools": schools}
 
