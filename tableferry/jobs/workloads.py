@@ -49,20 +49,34 @@ def register_views(spark: SparkSession, source_dir: str, names=SCHOOL_TABLES) ->
         table(spark, source_dir, name).createOrReplaceTempView(name)
 
 
+def query_session(spark: SparkSession) -> SparkSession:
+    """A session of its own for a workload's queries, with its own views.
+
+    Its joins do not send tables to the Spark driver to hand them out: small as each may be, a workload has many.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        session.conf.set(name, "-1")
+    return session
+
+
 def scan_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every workload query against the school tables; a failure is an error value with zero rows."""
-    register_views(spark, source_dir)
+    session = query_session(spark)
+    register_views(session, source_dir)
     texts = [(r["question_id"], r["source_query"])  # query texts only
              for r in wl.keep_runnable(table(spark, source_dir, "workload_spark")).collect()]
     rows = [(qid, err is None, err, result.columns if result else None, result.rows if result else 0)
-            for qid, result, err in run_queries(spark, texts)]
+            for qid, result, err in run_queries(session, texts)]
     return spark.createDataFrame(rows, "question_id string, ok boolean, error string, columns int, row_count bigint")
 
 
 def verify_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict per workload query and target from the candidates, run on the school tables."""
-    register_views(spark, source_dir)
-    return verify(spark, wl.keep_runnable(table(spark, source_dir, "workload_spark")),
+    session = query_session(spark)
+    register_views(session, source_dir)
+    return verify(session, wl.keep_runnable(table(spark, source_dir, "workload_spark")),
                   table(spark, source_dir, "candidates_spark"))
 
 
@@ -73,9 +87,7 @@ def migrate_with_queries(spark: SparkSession, source_dir: str) -> DataFrame:
     its stored place, so an answer changes only if a value did.
     """
     out, known = work_dir(spark, "migrate_with_queries"), catalog(spark, source_dir)
-    source, target = spark.newSession(), spark.newSession()
-    for session in (source, target):
-        session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    source, target = query_session(spark), query_session(spark)
     register_views(source, source_dir)
     for name in SCHOOL_TABLES:
         write_table(conform_to_target(table(spark, source_dir, name), "mysql", known.table(name), **MYSQL_CLEANING), f"{out}/target", name)
