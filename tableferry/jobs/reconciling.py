@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,21 +114,31 @@ def values_equal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unequal cells of frpm against its loaded copy, per column, under each equality profile.
 
     Rows are paired by stored position (rows held by one side only are not
-    compared); one aggregation counts every column under all five profiles,
-    showing how tolerant each route's comparison is of the copy's drift.
+    compared), showing how tolerant each route's comparison is of the copy's
+    drift.  Cells that differ at all become rows of their own, by type, so that
+    one short comparison judges them however many columns there are.
     """
-    s = stored_positions(table(spark, source_dir, "frpm"))
-    t = stored_positions(table(spark, source_dir, "frpm_loaded"))
-    cols = [c for c in s.columns if c != "position"]
-    paired = s.select("position", *[F.col(f"`{c}`").alias(f"s{i}") for i, c in enumerate(cols)]).join(
-        t.select("position", *[F.col(f"`{c}`").alias(f"t{i}") for i, c in enumerate(cols)]), "position")
-    aggs, items = [], []
-    for i, c in enumerate(cols):
-        for p in PROFILES:
-            eq = equal_cells(F.col(f"s{i}"), F.col(f"t{i}"), p, s.schema[c].dataType, t.schema[c].dataType)
-            aggs.append(F.count_if(~eq).alias(f"n{i}_{p}"))
-            items.append(F.struct(F.lit(i + 1).alias("ordinal"), F.lit(c).alias("column_name"),
-                                  F.lit(p).alias("profile"), F.col(f"n{i}_{p}").cast("long").alias("unequal_cells")))
-    return paired.agg(F.count(F.lit(1)).alias("paired_rows"), *aggs).select(
-        "paired_rows", F.inline(F.array(*items))).select("ordinal", "column_name", "profile", "unequal_cells",
-                                                          "paired_rows")
+    source, target = table(spark, source_dir, "frpm"), table(spark, source_dir, "frpm_loaded")
+    s, t = stored_positions(source), stored_positions(target)
+    by_type: dict = {}
+    for i, c in enumerate(source.columns):
+        by_type.setdefault((source.schema[c].dataType, target.schema[c].dataType), []).append((i + 1, c))
+    counts = []
+    for (s_type, t_type), cols in by_type.items():
+        paired = s.select("position", *[F.col(f"`{c}`").alias(f"s{i}") for i, c in cols]).join(
+            t.select("position", *[F.col(f"`{c}`").alias(f"t{i}") for i, c in cols]), "position")
+        cells = []
+        for i, _ in cols:
+            a, b = F.col(f"s{i}"), F.col(f"t{i}")
+            differ = ~a.eqNullSafe(b) if s_type == t_type else F.lit(True)
+            cells.append(F.when(differ, F.struct(F.lit(i).alias("ordinal"), a.alias("a"), b.alias("b"))))
+        unequal = paired.select(F.inline(F.array_compact(F.array(*cells)))).groupBy("ordinal").agg(
+            *[F.count_if(~equal_cells(F.col("a"), F.col("b"), p, s_type, t_type)).alias(p) for p in PROFILES])
+        counts.append(unequal.select("ordinal", F.inline(F.array(*[F.struct(F.lit(p).alias("profile"), F.col(p).alias("unequal_cells")) for p in PROFILES]))))
+    listed = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("ordinal"), F.lit(c).alias("column_name"), F.lit(p).alias("profile"))
+        for i, c in enumerate(source.columns) for p in PROFILES])))
+    # Positions run from 1 without gaps on both sides, so the shorter table says how many rows have a partner.
+    rows = F.least(*[df.select(F.count(F.lit(1))).scalar() for df in (source, target)])
+    return listed.join(reduce(DataFrame.unionByName, counts), ["ordinal", "profile"], "left").select(
+        "ordinal", "column_name", "profile", F.coalesce("unequal_cells", F.lit(0)).cast("long").alias("unequal_cells"), rows.alias("paired_rows"))
