@@ -11,18 +11,24 @@ from tableferry.streaming.inspections import stream_load_inspections
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """The optimized plan with every column written out."""
+    conf = df.sparkSession.conf
+    conf.set("spark.sql.debug.maxToStringFields", "100000")
+    try:
+        return df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        conf.unset("spark.sql.debug.maxToStringFields")
 
 
 def test_reconciling_counts_rows_without_fetching_them(spark, sf):
-    assert "any_value" not in plan(reconciling.reconcile_frpm_load(spark, sf))
+    assert "first(" not in plan(reconciling.reconcile_frpm_load(spark, sf))
     a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "n int, t string")
     b = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (2, "x"), (4, "y")], "n int, t string")
     assert tuple(reconcile.count_differences(a, b).first()) == (2, 3)
 
 
 def test_custom_code_report_fetches_no_rows(spark, sf):
-    assert "any_value" not in plan(conforming.custom_transform(spark, sf))
+    assert "first(" not in plan(conforming.custom_transform(spark, sf))
 
 
 def test_targets_are_compared_without_fetching_rows(spark, scratch, monkeypatch):
@@ -53,5 +59,5 @@ def test_a_batch_adds_one_file_per_block_of_ids(spark, sf, scratch):
 
 
 def test_profiles_are_compared_cell_by_cell(spark, sf):
-    df = reconciling.values_equal(spark, sf)
-    assert len(plan(df)) < 200_000
+    # No single step may hold the comparisons of all columns, which Spark could not compile.
+    assert max(map(len, plan(reconciling.values_equal(spark, sf)).splitlines())) < 100_000
