@@ -20,52 +20,75 @@ _CUT = "\uE000"
 LEAST_WORDS = 25
 
 
+def _marked(text: Column) -> Column:
+    for end in LINE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(end + _CUT))
+    return text
+
+
 def lines(text: Column) -> Column:
     """The lines of a text; joined without anything between them they are the text again."""
     text = F.coalesce(text, F.lit(""))
-    marked = text
-    for end in LINE_ENDS:
-        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
     # Cutting at a marked place is much faster than looking behind every place; a text that holds the mark needs that.
-    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(marked, _CUT))
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(_marked(text), _CUT))
+
+
+def _count_lines(text: Column) -> Column:
+    """The number of ``lines``, without cutting most texts."""
+    marks = (F.octet_length(_marked(text)) - F.octet_length(text)) / len(_CUT.encode())
+    return F.when(F.contains(text, F.lit(_CUT)), F.size(lines(text))).otherwise(marks.cast("int") + 1)
+
 
+def _sums(numbers: Column) -> Column:
+    """Running sums of an array, over spans that double with each step."""
+    steps = F.sequence(F.lit(0), F.greatest(F.ceil(F.log2(F.size(numbers))).cast("int") - 1, F.lit(0)))
+    return F.aggregate(steps, numbers, lambda sums, step: F.transform(
+        sums, lambda x, k: x + F.coalesce(F.get(sums, k - F.call_function("shiftleft", F.lit(1), step)), F.lit(0))))
 
-def _least_runs(all_: Column, least_words: int) -> Column:
-    """Runs of ``all_`` (hash and words of every line) that fall short without their first or their last line.
 
-    They are sorted by hash and place; ``again`` tells that an earlier run of the same text equals this one.
+def _least_places(words: Column, least_words: int) -> Column:
+    """First and last line, in one number, of the runs that fall short without their first or their last line.
+
+    ``words`` holds the words of every line, at least 1 and at most ``least_words``, as more make no difference.
     """
-    line = lambda k: F.get(all_, k)
-    # ``rest`` counts the words after the first line. Every line counts as a word at least, which limits the length.
-    single = F.transform(all_, lambda x, k: F.struct(
-        x["hash"].alias("hash"), k.alias("first"), k.alias("last"), x["words"].alias("words"), F.lit(0).alias("rest")))
+    def places(line_of: Column, ends: Column) -> Column:
+        place = lambda first, last: F.shiftleft(first.cast("long"), 32) + last
+        onward = F.transform(ends, lambda end, k: place(k, F.get(line_of, end - F.get(words, k) + (least_words - 1))))
+        back = F.transform(ends, lambda end, k: place(F.get(line_of, end - least_words), k))
+        return F.array_compact(F.array_distinct(F.concat(onward, back)))
+
+    line_of_word = F.flatten(F.transform(words, lambda n, k: F.array_repeat(k, n)))
+    return let(line_of_word, lambda line_of: let(_sums(words), lambda ends: places(line_of, ends)))
+
 
-    def least(run: Column) -> Column:
-        return (run["words"] >= least_words) & ((run["rest"] < least_words) | (run["words"] - line(run["last"])["words"] < least_words))
+def _least_runs(text: Column, least_words: int) -> Column:
+    """The least runs of a text's lines, sorted by hash and place.
 
-    def longer(run: Column) -> Column:
-        return let(line(run["last"] + 1), lambda x: F.struct(
-            F.xxhash64(run["hash"], x["hash"]).alias("hash"), run["first"].alias("first"), (run["last"] + 1).alias("last"),
-            (run["words"] + x["words"]).alias("words"), (run["rest"] + x["words"]).alias("rest")))
+    ``again`` tells that an earlier run of the same text equals this one.
+    """
+    def runs(trimmed: Column) -> Column:
+        words = F.transform(trimmed, lambda t: F.least(
+            F.octet_length(t) - F.octet_length(F.replace(t, F.lit(" "), F.lit(""))) + 1, F.lit(least_words)))
+        return let(F.transform(trimmed, lambda t: F.xxhash64(t)), lambda hashes: F.transform(
+            let(words, lambda w: _least_places(w, least_words)), lambda place: run(hashes, place)))
 
-    def step(state: Column, _: Column) -> Column:
-        growing = F.filter(state["growing"], lambda run: (run["rest"] < least_words) & (run["last"] + 1 < F.size(all_)))
-        return F.struct(F.transform(growing, longer).alias("growing"), F.concat(state["found"], F.filter(state["growing"], least)).alias("found"))
+    def run(hashes: Column, place: Column) -> Column:
+        first, last = F.shiftright(place, 32).cast("int"), place.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        return F.struct(F.xxhash64(F.slice(hashes, first + 1, last - first + 1)).alias("hash"), first.alias("first"), last.alias("last"))
 
-    start = F.struct(single.alias("growing"), F.filter(single, lambda run: F.lit(False)).alias("found"))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(least_words)), start, step, lambda state: F.array_sort(state["found"]))
-    return let(found, lambda runs: F.transform(runs, lambda run, k: F.struct(
-        run["hash"].alias("hash"), run["first"].alias("first"), run["last"].alias("last"),
-        ((k > 0) & (F.get(runs, k - 1)["hash"] == run["hash"])).alias("again"))))
+    # Equal lines have equal counts, whatever white space ends them.
+    found = let(F.transform(lines(text), lambda line: F.rtrim(line, F.lit("\r\n "))), runs)
+    return let(F.sort_array(found), lambda all_: F.transform(all_, lambda x, k: F.struct(
+        x["hash"].alias("hash"), x["first"].alias("first"), x["last"].alias("last"),
+        ((k > 0) & (F.get(all_, k - 1)["hash"] == x["hash"])).alias("again"))))
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The runs to remove from ``docs`` (doc_id, text), apart from each other: row key, first and last line (from 0)."""
-    # Equal lines have equal counts, whatever white space ends them.
-    described = F.transform(lines(F.col("text")), lambda x: let(F.rtrim(x, F.lit("\r\n ")), lambda t: F.struct(
-        F.xxhash64(t).alias("hash"), (F.length(t) - F.length(F.replace(t, F.lit(" "), F.lit(""))) + 1).alias("words"))))
-    marks = stored(docs.select(row_key("doc_id", "text").alias("row"), "doc_id", F.explode(let(
-        described, lambda all_: _least_runs(all_, least_words))).alias("run")).select("row", "doc_id", "run.*"), "runs")
+    # A text is hashed and searched once, not again for each of its runs or to see whether it has any.
+    searched = docs.select(row_key("doc_id", "text").alias("row"), "doc_id", _least_runs(F.col("text"), least_words).alias("runs"))
+    marks = stored(searched.select("row", "doc_id", F.explode_outer("runs").alias("run")).where("run is not null")
+                   .select("row", "doc_id", "run.*"), "runs")
     # Only a run's first place in a text is matched with other texts.
     leading = marks.where("not again").drop("again")
     first = leading.groupBy("hash").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("final")).where("original != final").drop("final")
@@ -88,7 +111,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, report:
     With ``report``, the columns n_lines and n_removed follow.
     """
     runs = (repeated_runs(docs, least_words).groupBy(F.col("row").alias("_row"))
-            .agg(F.collect_set(F.struct("first", "last")).alias("_runs")))
+            .agg(F.collect_set(F.struct("first", "last")).alias("_runs"), F.sum(F.col("last") - F.col("first") + 1).cast("int").alias("_gone")))
     whole = docs.select(F.struct(*docs.columns).alias("_doc"), row_key("doc_id", "text").alias("_key"))
     cut = whole.join(runs, F.col("_key") == F.col("_row"), "left")
     text = F.col("_doc.text")
@@ -96,6 +119,6 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, report:
     out = [F.when(F.col("_runs").isNull(), text).otherwise(F.array_join(keep, "")).alias("text") if c == "text"
            else F.col("_doc")[c].alias(c) for c in docs.columns]
     if report:
-        out += [F.when(F.length(text) > 0, F.size(lines(text))).otherwise(0).alias("n_lines"),
-                F.when(F.col("_runs").isNull(), 0).otherwise(F.size(lines(text)) - F.size(keep)).alias("n_removed")]
+        out += [F.when(F.length(text) > 0, _count_lines(text)).otherwise(0).alias("n_lines"),
+                F.coalesce("_gone", F.lit(0)).alias("n_removed")]
     return cut.select(*out)

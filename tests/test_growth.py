@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tableferry.jobs import conforming, reconciling, workloads
 from tableferry.jobs.common import catalog, table
+from tableferry.llm import repeated_lines
 from tableferry.operators import load, reconcile
 from tableferry.streaming.inspections import stream_load_inspections
 
@@ -61,3 +62,12 @@ def test_a_batch_adds_one_file_per_block_of_ids(spark, sf, scratch):
 def test_profiles_are_compared_cell_by_cell(spark, sf):
     # No single step may hold the comparisons of all columns, which Spark could not compile.
     assert max(map(len, plan(reconciling.values_equal(spark, sf)).splitlines())) < 100_000
+
+
+def test_a_text_is_searched_once_for_all_its_repeated_lines(spark, sf, monkeypatch):
+    plans = []
+    monkeypatch.setattr(repeated_lines, "stored", lambda df, name: plans.append(plan(df)) or df)
+    repeated_lines.repeated_runs(table(spark, sf, "documents"))
+    above, _, _ = plans[0].partition("Generate")
+    assert "text#" not in above
+    assert sum("split(" in line for line in plans[0].splitlines()) == 1
