@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from tableferry.llm.words import shingles
 
 _BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
@@ -71,14 +72,20 @@ class FMIndex:
 
         A pattern's matching statistic is how far it can be followed back with two places left; those that
         fall short of ``length`` are given up at once, first of all those with a token that stands nowhere else.
+        Equal patterns, told by their hashes, are followed once.
         """
         lone = np.concatenate([[0], np.cumsum((np.diff(self.first) == 1)[tokens])])
-        left = np.flatnonzero(lone[starts + length] == lone[starts])
-        last = tokens[starts[left] + length - 1]
+        asked = np.flatnonzero(lone[starts + length] == lone[starts])
+        _, one, same = np.unique(shingles(tokens.astype(np.uint64), length)[starts[asked]], return_index=True, return_inverse=True)
+        left, begin = np.arange(len(one)), starts[asked[one]]
+        last = tokens[begin + length - 1]
         low, high = self.first[last], self.first[last + 1]
         for k in range(length - 2, -1, -1):
             often = high - low > 1
             left, low, high = left[often], low[often], high[often]
-            low, high = self.extend(tokens[starts[left] + k], low, high)
+            low, high = self.extend(tokens[begin[left] + k], low, high)
+        rows = np.zeros((2, len(one)), np.int64)
+        rows[:, left] = low, high
+        low, high = rows[:, same]
         often = high - low > 1
-        return left[often], low[often], high[often]
+        return asked[often], low[often], high[often]

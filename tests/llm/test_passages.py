@@ -89,3 +89,14 @@ def test_index_finds_every_repeated_pattern():
         assert set(found) == {k for k, p in enumerate(patterns) if len(places[p]) > 1}
         for k, a, b in zip(found, low, high):
             assert set(index.order[a:b]) == places[patterns[k]]
+
+
+def test_equal_patterns_are_followed_once(monkeypatch):
+    tokens = np.array([0] + [1, 2, 3, 4, 5, 0] * 200)
+    index, followed = FMIndex(tokens, 4), []
+    extend = FMIndex.extend
+    monkeypatch.setattr(FMIndex, "extend", lambda self, token, low, high: followed.append(len(token)) or extend(self, token, low, high))
+    starts = np.flatnonzero((tokens == 1) | (tokens == 2))
+    found, low, high = index.repeats(tokens, starts, 4)
+    assert len(found) == 400 and set(high - low) == {200}
+    assert max(followed) == 2
