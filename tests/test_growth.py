@@ -64,10 +64,10 @@ def test_profiles_are_compared_cell_by_cell(spark, sf):
     assert max(map(len, plan(reconciling.values_equal(spark, sf)).splitlines())) < 100_000
 
 
-def test_a_text_is_searched_once_for_all_its_repeated_lines(spark, sf, monkeypatch):
+def test_a_text_is_searched_once_for_all_its_repeated_lines(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(repeated_lines, "stored", lambda df, name: plans.append(plan(df)) or df)
-    repeated_lines.repeated_runs(table(spark, sf, "documents"))
+    repeated_lines.repeated_runs(spark.createDataFrame([(1, "One line. Another line.")], "doc_id long, text string"))
     above, _, _ = plans[0].partition("Generate")
     assert "text#" not in above
     assert sum("split(" in line for line in plans[0].splitlines()) == 1
