@@ -242,7 +242,7 @@ def _links_between_blocks(percent: int):
     return run
 
 
-def _count_links(known: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _count_links(known: DataFrame, docs: DataFrame, n_docs: int, width: int, percent: int) -> DataFrame:
     """``set_id`` and ``n_links`` for the sets ``known`` with their component: other documents alike to one with this set.
 
     In a component of one or two sets all documents are linked.  Larger ones are cut into blocks of bounded size,
@@ -250,7 +250,7 @@ def _count_links(known: DataFrame, docs: DataFrame, width: int, percent: int) ->
     """
     spread = F.ceil(F.sum(F.col("n") + SET_OVERHEAD) / BLOCK_SHINGLES).cast("int").alias("blocks")
     groups = known.groupBy("component").agg(F.count(F.lit(1)).alias("sets"), F.sum("copies").alias("members"), spread)
-    placed = stored(known.join(groups, "component").select("set_id", "text_id", "copies", "component", "sets", "members", "blocks"), "groups")
+    placed = stored(known.join(groups, "component").select("set_id", "text_id", "copies", "component", "sets", "members", "blocks"), "groups", n_docs)
     large = placed.where("sets > 2").withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)"))
     texts, chosen = _wanted_sets(docs, large, large.select("set_id"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -264,15 +264,16 @@ def _count_links(known: DataFrame, docs: DataFrame, width: int, percent: int) ->
             .withColumn("n_links", F.col("n_links") - 1))
 
 
-def _grouped(docs: DataFrame, width: int, percent: int, count_links: bool) -> DataFrame:
-    """See ``near_duplicates``; ``n_links`` only on demand."""
+def _grouped(docs: DataFrame, width: int, percent: int, count_links: bool) -> tuple[DataFrame, int]:
+    """See ``near_duplicates``; ``n_links`` only on demand.  Also returns the number of documents."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
     described = stored(docs.mapInArrow(_describe(width), "doc_id long, text_id long, set_id long, n long, counter boolean"), "sets")
     rows = described.where("not counter").drop("counter")
+    n_docs = rows.count()
     first = stored(rows.where("set_id is not null").groupBy("set_id")
                    .agg(F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_id"))).alias("chief"), F.min("text_id").alias("text_id"),
-                        F.first("n").alias("n"), F.count(F.lit(1)).alias("copies")), "classes")
+                        F.first("n").alias("n"), F.count(F.lit(1)).alias("copies")), "classes", n_docs)
 
     classes = spark.sparkContext.broadcast(_frequency_classes(described.where("counter")))
     posted = (docs.mapInArrow(_postings(width, percent, classes), "set_id long, n long, rare long, grams array<long>, frequent array<long>")
@@ -283,7 +284,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, count_links: bool) -> Da
     meeting = Window.partitionBy("gram")
     posted = (posted.withColumn("low", F.min("set_id").over(meeting)).withColumn("high", F.max("set_id").over(meeting))
               .where("low != high").drop("low", "high").distinct())
-    posted = stored(posted, "postings")
+    posted = stored(posted, "postings", n_docs)
 
     alike = F.col("nb") * percent <= F.col("na") * 100
     alike = alike & (F.col("na") * percent <= F.col("nb") * 100)
@@ -305,28 +306,29 @@ def _grouped(docs: DataFrame, width: int, percent: int, count_links: bool) -> Da
     met = posted.join(leaders, "gram").withColumnsRenamed({"set_id": "b", "n": "nb", "rare": "rb"}).where("a != b").where(alike)
     turned = {x: F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)) for x, y in (("a", "b"), ("b", "a"), ("na", "nb"), ("nb", "na"), ("ra", "rb"), ("rb", "ra"))}
     pairs = candidates(met.select("frequent", *(c.alias(x) for x, c in turned.items())))
-    near = stored(_linked(stored(pairs, "pairs"), docs, first, width, percent), "near")
+    near = stored(_linked(stored(pairs, "pairs", n_docs), docs, first, width, percent), "near", n_docs)
 
     group = connected_components(near)
     apart = (posted.join(group.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))
     mixed = apart.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = stored(apart.join(mixed.select("gram"), "gram", "left_semi"), "apart")
+    apart = stored(apart.join(mixed.select("gram"), "gram", "left_semi"), "apart", n_docs)
     left = apart.withColumnsRenamed({"set_id": "a", "n": "na", "rare": "ra", "component": "ca"})
     right = apart.withColumnsRenamed({"set_id": "b", "n": "nb", "rare": "rb", "component": "cb"})
     rest = candidates(left.join(right, ["gram", "frequent"]).where("a < b and ca != cb").where(alike))
-    links = near.unionByName(_linked(stored(rest, "pairs"), docs, first, width, percent))
-    group = connected_components(stored(links, "near")).withColumnRenamed("node", "set_id")
+    links = near.unionByName(_linked(stored(rest, "pairs", n_docs), docs, first, width, percent))
+    group = connected_components(stored(links, "near", n_docs)).withColumnRenamed("node", "set_id")
     known = first.join(group, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     lowest = known.groupBy("component").agg(F.min("chief").alias("lead"), F.sum("copies").alias("members")).where("members > 1")
     named = known.join(lowest, "component").select("set_id", "lead")
     links = [F.lit(None).cast("long").alias("n_links")]
     if count_links:
-        named = _count_links(known, docs, width, percent).join(named, "set_id", "left")
+        named = _count_links(known, docs, n_docs, width, percent).join(named, "set_id", "left")
         links = [F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links")]
-    return (rows.join(named, "set_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("lead.doc_id", "doc_id").alias("component_id"), *links, "text_id",
-                    F.coalesce((F.col("doc_id") == F.col("lead.doc_id")) & (F.col("text_id") == F.col("lead.text_id")), F.lit(True)).alias("kept")))
+    found = (rows.join(named, "set_id", "left")
+             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("lead.doc_id", "doc_id").alias("component_id"), *links, "text_id",
+                     F.coalesce((F.col("doc_id") == F.col("lead.doc_id")) & (F.col("text_id") == F.col("lead.text_id")), F.lit(True)).alias("kept")))
+    return found, n_docs
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -340,7 +342,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     Of repeated rows with one doc_id all are returned alike.  A null doc_id is carried along and
     never stands for a group.  Other columns are ignored.
     """
-    return _grouped(docs, width, percent, count_links=True)
+    return _grouped(docs, width, percent, count_links=True)[0]
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -349,10 +351,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PER
     Texts are judged one by one, also where they share a doc_id.  Of rows repeated with one doc_id
     and text, one stays.  Rows without a doc_id and texts without words all stay.
     """
-    judged = (_grouped(docs, width, percent, count_links=False).where("doc_id is not null and n_shingles > 0")
+    found, n_docs = _grouped(docs, width, percent, count_links=False)
+    judged = (found.where("doc_id is not null and n_shingles > 0")
               .groupBy(F.col("doc_id").alias("_judged_doc"), F.col("text_id").alias("_judged_text"))
               .agg(F.first("kept").alias("_judged_kept"), F.count(F.lit(1)).alias("_judged_rows")))
-    judged = stored(judged.where("not _judged_kept or _judged_rows > 1"), "judged")
+    judged = stored(judged.where("not _judged_kept or _judged_rows > 1"), "judged", n_docs)
     same = (F.col("doc_id") == F.col("_judged_doc")) & (F.xxhash64("text") == F.col("_judged_text"))
     repeated = docs.join(judged.where("_judged_kept"), same, "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(judged, same, "left_anti").unionByName(repeated)

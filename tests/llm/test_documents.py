@@ -5,6 +5,7 @@ All texts are made up for the tests, personal data and insults included.
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import itertools
 import os
@@ -22,6 +23,7 @@ from tableferry.llm.pieces import PieceCoder, encode_documents, read_vocabulary
 from tableferry.llm.quality import quality_verdicts, text_counts
 from tableferry.llm.repeated_lines import drop_repeated_lines
 from tableferry.llm.toxicity import drop_toxic, score_toxicity, train
+from tableferry.session import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, row string, _key int"
 
@@ -78,6 +80,24 @@ def test_unique_texts_stay_whatever_their_doc_id(spark):
     assert Counter(kept) == Counter([(1, a), (5, b), (7, c), (8, None), (8, None), (None, a)])
 
 
+def test_small_intermediate_tables_take_few_files(spark):
+    rng = random.Random(4)
+    rows = [(2 * i + k, text + " end" * k, "s") for i, text in enumerate(sentence(rng, 40) for _ in range(60)) for k in (0, 1)]
+    folder = shared_dir(spark).removeprefix("file:") + "/tableferry"
+    files = lambda: {f for f in glob.glob(f"{folder}/*/*/part-*") if f"{folder}/sets/" not in f}
+    conf = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual, before = {k: spark.conf.get(k) for k in conf}, files()
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        assert drop_near_duplicates(frame(spark, rows)).count() == 60
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
+    written = Counter(os.path.dirname(f) for f in files() - before)
+    assert len(written) > 8 and set(written.values()) == {1}
+
+
 def test_near_duplicates_of_empty_table(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
