@@ -40,6 +40,7 @@ BLOCK_SHINGLES = 1 << 20
 SET_OVERHEAD = 1000
 MATRIX_COLUMNS = 4096
 SLICE_ROWS = 500
+DOCS_PER_FILE = 5000
 
 
 def _sets(texts: list, width: int) -> Iterator[np.ndarray]:
@@ -130,6 +131,42 @@ def _postings(width: int, percent: int, classes):
     return run
 
 
+def _mixed(posted: DataFrame, column: str) -> DataFrame:
+    """The postings of shingles for which ``column`` has more than one value."""
+    meeting = Window.partitionBy("gram")
+    return (posted.withColumns({"low": F.min(column).over(meeting), "high": F.max(column).over(meeting)})
+            .where("low != high").drop("low", "high"))
+
+
+def _may_be_alike(percent: int, na, ra, nb, rb, frequent):
+    """Whether two sets that meet in a shingle can be alike, by their sizes and numbers of rare shingles."""
+    # Alike sets share so many rare shingles, even if all their frequent ones are in common.  Where both post
+    # frequent shingles they post all their rare ones, and need to meet in a frequent one only if none are shared.
+    shared = F.ceil(percent * (na + nb) / (100 + percent)) - F.least(na - ra, nb - rb)
+    return (nb * percent <= na * 100) & (na * percent <= nb * 100) & (~frequent | (shared <= 0))
+
+
+def _meetings(posted: DataFrame, percent: int) -> DataFrame:
+    """The postings that sets share, each with the leaders of its shingle that the set is to be compared with.
+
+    Every pair of a leader and another set is listed once for a shingle.  ``open`` tells that there are also
+    pairs without a leader.  All this is found where the postings of a shingle meet, so they are shuffled once.
+    """
+    # Most shingles are in one set only.
+    posted = _mixed(posted, "set_id").distinct()
+    meeting = Window.partitionBy("gram")
+    # The set with the fewest rare shingles is the likely model of a group of edited copies.
+    one = F.struct("set_id", "n", "rare")
+    posted = (posted.withColumns({"low": F.min(one).over(meeting), "high": F.max(one).over(meeting), "sets": F.count(F.lit(1)).over(meeting),
+                                  "model": F.min(F.struct("rare", one.alias("one"))).over(meeting)})
+              .withColumn("leads", F.array_distinct(F.array("low", "high", "model.one"))))
+    leads = F.exists("leads", lambda lead: lead["set_id"] == F.col("set_id"))
+    other = F.filter("leads", lambda lead: (lead["set_id"] != F.col("set_id")) & (~F.col("is_lead") | (lead["set_id"] < F.col("set_id")))
+                     & _may_be_alike(percent, lead["n"], lead["rare"], F.col("n"), F.col("rare"), F.col("frequent")))
+    return (posted.withColumns({"is_lead": leads, "open": F.col("sets") - F.size("leads") > 1})
+            .select("gram", "set_id", "n", "rare", "frequent", "open", other.alias("leads")))
+
+
 def _promising(percent: int):
     """Of pairs with their number of rare postings in common and their sizes, those that may reach the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,43 +316,31 @@ def _grouped(docs: DataFrame, width: int, percent: int, count_links: bool) -> tu
     posted = (docs.mapInArrow(_postings(width, percent, classes), "set_id long, n long, rare long, grams array<long>, frequent array<long>")
               .select("set_id", "n", "rare", F.explode(F.concat(*[F.transform(c, lambda g: F.struct(g.alias("gram"), F.lit(c == "frequent").alias("frequent")))
                                                                           for c in ("grams", "frequent")])).alias("posting"))
-              .select("set_id", "n", "rare", "posting.*"))
-    # Most shingles are in one set only.  They are dropped where all postings meet for the only time.
-    meeting = Window.partitionBy("gram")
-    posted = (posted.withColumn("low", F.min("set_id").over(meeting)).withColumn("high", F.max("set_id").over(meeting))
-              .where("low != high").drop("low", "high").distinct())
-    posted = stored(posted, "postings", n_docs)
-
-    alike = F.col("nb") * percent <= F.col("na") * 100
-    alike = alike & (F.col("na") * percent <= F.col("nb") * 100)
-    # Alike sets share so many rare shingles, even if all their frequent ones are in common.  Where both post
-    # frequent shingles they post all their rare ones, and need to meet in a frequent one only if none are shared.
-    shared = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent)) - F.least(F.col("na") - F.col("ra"), F.col("nb") - F.col("rb"))
-    alike = alike & (~F.col("frequent") | (shared <= 0))
+              .select("posting.gram", "set_id", "n", "rare", "posting.frequent"))
+    # Postings are by far the most rows.  They are gathered into few files without another shuffle.
+    posted = stored(_meetings(posted, percent).coalesce(1 + n_docs // DOCS_PER_FILE), "postings")
 
     def candidates(met: DataFrame) -> DataFrame:
         """Pairs (a, b) that share enough postings, of rows with one shared posting each."""
         return (met.groupBy("a", "b").agg(F.count_if(~F.col("frequent")).alias("shared"), *(F.max(c).alias(c) for c in ("na", "nb", "ra", "rb")))
                 .mapInArrow(_promising(percent), "a long, b long"))
 
-    # The set with the fewest rare shingles is the likely model of a group of edited copies.
-    one = F.struct("set_id", "n", "rare")
-    leaders = (posted.groupBy("gram").agg(F.min(one).alias("low"), F.max(one).alias("high"), F.min(F.struct("rare", one.alias("one"))).alias("model"))
-               .where("low.set_id != high.set_id").select("gram", F.explode(F.array_distinct(F.array("low", "high", "model.one"))).alias("lead"))
-               .select("gram", F.col("lead.set_id").alias("a"), F.col("lead.n").alias("na"), F.col("lead.rare").alias("ra")))
-    met = posted.join(leaders, "gram").withColumnsRenamed({"set_id": "b", "n": "nb", "rare": "rb"}).where("a != b").where(alike)
+    met = (posted.select("frequent", F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("rare").alias("rb"), F.explode("leads").alias("lead"))
+           .select("*", F.col("lead.set_id").alias("a"), F.col("lead.n").alias("na"), F.col("lead.rare").alias("ra")))
     turned = {x: F.when(F.col("a") < F.col("b"), F.col(x)).otherwise(F.col(y)) for x, y in (("a", "b"), ("b", "a"), ("na", "nb"), ("nb", "na"), ("ra", "rb"), ("rb", "ra"))}
     pairs = candidates(met.select("frequent", *(c.alias(x) for x, c in turned.items())))
-    near = stored(_linked(stored(pairs, "pairs", n_docs), docs, first, width, percent), "near", n_docs)
+    judged = stored(pairs, "pairs", n_docs)
+    near = stored(_linked(judged, docs, first, width, percent), "near", n_docs)
 
+    # Two sets that always met through a leader have been judged by all that they share.
     group = connected_components(near)
-    apart = (posted.join(group.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .withColumn("component", F.coalesce("component", "set_id")))
-    mixed = apart.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = stored(apart.join(mixed.select("gram"), "gram", "left_semi"), "apart", n_docs)
+    apart = (posted.drop("leads").withColumn("open", F.max("open").over(Window.partitionBy("set_id"))).where("open").drop("open")
+             .join(group.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    apart = stored(_mixed(apart, "component").coalesce(1 + n_docs // DOCS_PER_FILE), "apart")
     left = apart.withColumnsRenamed({"set_id": "a", "n": "na", "rare": "ra", "component": "ca"})
     right = apart.withColumnsRenamed({"set_id": "b", "n": "nb", "rare": "rb", "component": "cb"})
-    rest = candidates(left.join(right, ["gram", "frequent"]).where("a < b and ca != cb").where(alike))
+    met = left.join(right, ["gram", "frequent"]).where("a < b and ca != cb")
+    rest = candidates(met.where(_may_be_alike(percent, *map(F.col, ("na", "ra", "nb", "rb", "frequent"))))).join(judged, ["a", "b"], "left_anti")
     links = near.unionByName(_linked(stored(rest, "pairs", n_docs), docs, first, width, percent))
     group = connected_components(stored(links, "near", n_docs)).withColumnRenamed("node", "set_id")
     known = first.join(group, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
